@@ -178,6 +178,18 @@ def lake_tables(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
+_lakes: dict[tuple[int, str], dict[str, str]] = {}
+
+
+def built_lake_tables(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """The lake tables of ``input_dir``, built once per session and reused by later checks."""
+    token = (id(spark), input_dir)
+    if token not in _lakes:
+        _lakes[token] = build_lake(load_events(spark, input_dir), load_catalogue(spark, input_dir),
+                                   scratch_path(spark, "star-lake"))
+    return {name: spark.read.parquet(path) for name, path in _lakes[token].items()}
+
+
 # ---------------------------------------------------------------- jobs (spark, input_dir)
 
 def star_lake_build(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -119,3 +119,19 @@ STAGING_DDL = {
     "staging_songs": ", ".join(f"{f.name} {f.dataType.simpleString().upper()}"
                                for f in CATALOGUE.fields),
 }
+
+# Input tables as stored (Parquet), column name -> type, in stored order.
+INPUT_COLUMNS = {
+    "song_records": [(f.name, f.dataType.simpleString()) for f in CATALOGUE.fields]
+    + [("source_file", "string")],
+    "listen_events": [(n, t.simpleString()) for n, t in EVENT_FIELDS] + [("source_file", "string")],
+    "listen_csv_lines": [("file_name", "string"), ("line_number", "int"), ("line", "string")],
+    "places": [(f.name, f.dataType.simpleString()) for f in PLACES.fields],
+    "feature_codes": [(f.name, f.dataType.simpleString()) for f in FEATURE_CODES.fields],
+    "postal_codes": [(f.name, f.dataType.simpleString()) for f in POSTAL_CODES.fields],
+    "wards": [("WardID", "string"), ("WardNumber", "int"), ("Shape_Length", "double"),
+              ("Shape_Area", "double"), ("LocalMunicipalityName", "string"),
+              ("DistrictMunicipalityCode", "string"), ("DistrictMunicipalityName", "string"),
+              ("ProvinceName", "string"), ("ProvinceCode", "string"),
+              ("geometry", MULTIPOLYGON.simpleString())],
+}
