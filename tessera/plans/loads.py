@@ -138,7 +138,8 @@ def lake_partitioned_write(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write songs by (year, artist_id), time and plays by (year, month); returns the plays."""
     events, catalogue = load_events(spark, input_dir), load_catalogue(spark, input_dir)
     out = scratch_path(spark, "partitioned")
-    write_table(songs_distinct(catalogue), f"{out}/songs", "errorifexists", ["year", "artist_id"])
+    write_table(songs_distinct(catalogue), f"{out}/songs", "errorifexists", ["year", "artist_id"],
+                spread="hash")
     write_table(time_lake(events), f"{out}/time", "errorifexists", ["year", "month"])
     write_table(fact_lake(events, catalogue), f"{out}/songplays", "errorifexists",
                 ["year", "month"])

@@ -83,16 +83,18 @@ def plays_by_day_report(events: DataFrame) -> DataFrame:
                  F.count_distinct(listener).alias("listeners")))
 
 
-def daily_listeners_estimate(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct listeners per day with a HyperLogLog++ sketch per day.
-
-    Each task keeps one fixed-size sketch per day, so the cost does not grow
-    with a listener's activity; ``relative_error`` is the sketch's standard
-    error.
+def daily_listeners_estimate(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct listeners per day with one mergeable HLL sketch per day.
+
+    Each task keeps one fixed-size sketch per day (2**lg_k registers), so the
+    cost does not grow with a listener's activity and nothing but sketches is
+    shuffled.  The DataSketches HLL used here counts small sets exactly (coupon
+    mode) and switches to HLL estimation for large ones; at ``lg_k = 14`` its
+    relative standard error is about 0.8%.
     """
     active = events.where(F.col("userId").isNotNull() & (F.col("userId") != ""))
     return (active.groupBy(utc_day("ts").alias("day"))
-            .agg(F.approx_count_distinct("userId", rsd=relative_error)
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", lg_k))
                  .cast("double").alias("listeners")))
 
 

@@ -163,7 +163,8 @@ def build_lake(events: DataFrame, catalogue: DataFrame, output: str, replace: bo
     mode = "overwrite" if replace else "errorifexists"
     paths = {name: f"{output.rstrip('/')}/{name}" for name in
              ("songs", "artists", "users", "time", "songplays")}
-    write_table(songs_distinct(catalogue), paths["songs"], mode, list(song_partitions))
+    write_table(songs_distinct(catalogue), paths["songs"], mode, list(song_partitions),
+                spread="hash")
     write_table(artists_distinct(catalogue), paths["artists"], mode)
     write_table(users_latest_play(events), paths["users"], mode)
     write_table(time_lake(events), paths["time"], mode, ["year", "month"])
