@@ -152,8 +152,60 @@ def star_join(events: DataFrame, catalogue: DataFrame) -> DataFrame:
                     weekday_sunday0(start).alias("weekday")))
 
 
+def session_summaries(events: DataFrame) -> DataFrame:
+    """Per (listener, session): distinct plays, distinct songs, seconds listened, first and last play.
+
+    A partially aggregated group-by, so a very long session is reduced inside
+    each input task.  Sessions may cross midnight; they are keyed by id, not day.
+    Lengths are summed as 5-decimal numbers, so the total does not depend on
+    the order in which tasks add them up.
+    """
+    plays = distinct_plays(events)
+    song = F.when(F.col("artist").isNotNull() & F.col("song").isNotNull(),
+                  F.struct("artist", "song"))
+    return (plays.groupBy(F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id"))
+            .agg(F.count(F.lit(1)).alias("plays"),
+                 F.count_distinct(song).alias("distinct_songs"),
+                 F.sum(F.col("length").cast("decimal(18,5)")).cast("double")
+                 .alias("listened_seconds"),
+                 epoch_ms_to_timestamp(F.min("ts")).alias("started_at"),
+                 epoch_ms_to_timestamp(F.max("ts")).alias("ended_at")))
+
+
+def _loose(col):
+    return F.lower(F.trim(F.col(col)))
+
+
+def unmatched_titles(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Played (artist, title) texts with no exact catalogue match, with a near-match flag.
+
+    ``near_match`` is true when the catalogue has the text up to letter case
+    and leading or trailing spaces -- plays the exact matching rules drop.
+    """
+    plays = distinct_plays(events).where(F.col("artist").isNotNull() & F.col("song").isNotNull())
+    counts = plays.groupBy("artist", "song").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("listeners"))
+    exact = catalogue.select(F.col("artist_name").alias("artist"),
+                             F.col("title").alias("song")).distinct()
+    missing = counts.join(exact, ["artist", "song"], "left_anti")
+    loose = catalogue.select(_loose("artist_name").alias("__a"), _loose("title").alias("__t")).distinct()
+    flagged = missing.join(loose, (_loose("artist") == loose["__a"]) & (_loose("song") == loose["__t"]),
+                           "left")
+    return flagged.select("artist", "song", "plays", "listeners",
+                          F.col("__a").isNotNull().alias("near_match"))
+
+
 # ---------------------------------------------------------------- jobs (spark, input_dir)
 
+def session_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    return session_summaries(load_events(spark, input_dir))
+
+
+def unmatched_play_titles(spark: SparkSession, input_dir: str) -> DataFrame:
+    return unmatched_titles(load_events(spark, input_dir), load_catalogue(spark, input_dir))
+
+
 def top_songs(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ten most played catalogue songs."""
     return top_songs_report(load_events(spark, input_dir), load_catalogue(spark, input_dir))
@@ -253,3 +305,23 @@ SELECT make_timestamp(m.ts * 1000) AS start_time, m.userId AS user_id,
        CAST(hour(make_timestamp(m.ts * 1000)) AS INT) AS hour,
        CAST(dayofweek(make_timestamp(m.ts * 1000)) AS INT) AS weekday
 FROM m JOIN songs s USING (song_id) LEFT JOIN users u ON u.userId = m.userId"""
+
+SESSION_SUMMARY_SQL = f"""
+WITH {PLAYS_CTE}
+SELECT userId AS user_id, sessionId AS session_id, count(*) AS plays,
+       count(DISTINCT CASE WHEN artist IS NOT NULL AND song IS NOT NULL
+                           THEN struct_pack(a := artist, s := song) END) AS distinct_songs,
+       CAST(sum(CAST(length AS DECIMAL(18,5))) AS DOUBLE) AS listened_seconds,
+       make_timestamp(min(ts) * 1000) AS started_at, make_timestamp(max(ts) * 1000) AS ended_at
+FROM plays GROUP BY userId, sessionId"""
+
+UNMATCHED_PLAY_TITLES_SQL = f"""
+WITH {PLAYS_CTE},
+counts AS (SELECT artist, song, count(*) AS plays,
+                  count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners
+           FROM plays WHERE artist IS NOT NULL AND song IS NOT NULL GROUP BY artist, song),
+missing AS (SELECT * FROM counts c WHERE NOT EXISTS (
+              SELECT 1 FROM song_records s WHERE s.artist_name = c.artist AND s.title = c.song)),
+loose AS (SELECT DISTINCT lower(trim(artist_name)) AS a, lower(trim(title)) AS t FROM song_records)
+SELECT m.artist, m.song, m.plays, m.listeners, l.a IS NOT NULL AS near_match
+FROM missing m LEFT JOIN loose l ON lower(trim(m.artist)) = l.a AND lower(trim(m.song)) = l.t"""

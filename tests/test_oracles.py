@@ -13,6 +13,8 @@ CASES = [
     (reports.plays_by_day, reports.PLAYS_BY_DAY_SQL),
     (reports.level_changes, reports.LEVEL_CHANGES_SQL),
     (reports.star_join_report, reports.STAR_JOIN_REPORT_SQL),
+    (reports.session_summary, reports.SESSION_SUMMARY_SQL),
+    (reports.unmatched_play_titles, reports.UNMATCHED_PLAY_TITLES_SQL),
     (star.song_plays_filter, star.SONG_PLAYS_FILTER_SQL),
     (star.songs_dim_lake, star.SONGS_DIM_LAKE_SQL),
     (star.songs_dim_first_wins, star.SONGS_DIM_FIRST_WINS_SQL),
