@@ -29,6 +29,17 @@ def weekday_sunday0(ts) -> Column:
     return (F.dayofweek(_c(ts)) - 1).cast("int")
 
 
+CALENDAR_PARTS = {
+    "hour": F.hour, "day": F.dayofmonth, "week": F.weekofyear, "month": F.month,
+    "year": F.year, "weekday": lambda t: weekday_sunday0(t),
+}
+
+
+def calendar_part(ts, name: str) -> Column:
+    """One named calendar part (hour, day, week, month, year or weekday) of a timestamp."""
+    return CALENDAR_PARTS[name](_c(ts)).cast("int").alias(name)
+
+
 def calendar_parts(ts) -> list[Column]:
     """hour, day of month, ISO week, month, calendar year and weekday (Sunday = 0)."""
     t = _c(ts)

@@ -29,6 +29,23 @@ WARD_ATTRIBUTES = [
 ]
 
 
+def grid_step_degrees(accuracy_m) -> float:
+    """Lattice step in degrees for an accuracy in metres: 10**max(digits, 3) / 100000.
+
+    Every accuracy from 1 to 999 m gives 0.01 degree (about 1.1 km); a
+    non-numeric accuracy raises ``ValueError``.
+    """
+    if isinstance(accuracy_m, bool) or not isinstance(accuracy_m, (int, float)):
+        raise ValueError(f"accuracy must be a number of metres, got {accuracy_m!r}")
+    digits = len(str(int(abs(accuracy_m))))
+    return 10 ** max(digits, 3) / 100000
+
+
+def milli_range(first: float, last: float, step: float) -> tuple[int, int, int]:
+    """A lattice axis in integer thousandths of a degree (first and last included)."""
+    return round(first * 1000), round(last * 1000), round(step * 1000)
+
+
 def lattice(spark: SparkSession, lat=LATTICE_LAT, lon=LATTICE_LON,
             partitions: int | None = None) -> DataFrame:
     """Every lattice point as integer milli-degrees ``lat_m``, ``lon_m`` (no float drift)."""

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tessera.functions.calendar import epoch_ms_to_timestamp, utc_day, weekday_sunday0
+from tessera.functions.calendar import (CALENDAR_PARTS, calendar_part, epoch_ms_to_timestamp,
+                                       utc_day, weekday_sunday0)
 from tessera.operators.keys import first_per_key, last_per_key
 from tessera.operators.matching import distinct_plays, play_counts_by_text
 from tessera.plans.sqltext import EVENT_COLUMNS, PLAYS_CTE
@@ -46,10 +47,17 @@ def names_from_first_file(catalogue: DataFrame, key: str, cols: list[str]) -> Da
                          ["source_file"]).select(key, *cols)
 
 
+def _names_for(ranked: DataFrame, catalogue: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Names of the ranked ids only: the catalogue is first cut to the k ranked ids
+    (a broadcast of at most k keys), then reduced to its first-file row per id."""
+    wanted = catalogue.join(F.broadcast(ranked.select(key)), key, "left_semi")
+    return names_from_first_file(wanted, key, cols)
+
+
 def top_songs_report(events: DataFrame, catalogue: DataFrame, k: int = TOP_K) -> DataFrame:
     counts = plays_per_catalogue_id(events, catalogue, "song_id")
     ranked = _ranked(counts, "song_id", k)
-    names = names_from_first_file(catalogue, "song_id", ["title", "artist_name"])
+    names = _names_for(ranked, catalogue, "song_id", ["title", "artist_name"])
     return (ranked.join(names, "song_id", "left")
             .select("rank", "song_id", "title", "artist_name", "plays").orderBy("rank"))
 
@@ -57,7 +65,7 @@ def top_songs_report(events: DataFrame, catalogue: DataFrame, k: int = TOP_K) ->
 def top_artists_report(events: DataFrame, catalogue: DataFrame, k: int = TOP_K) -> DataFrame:
     counts = plays_per_catalogue_id(events, catalogue, "artist_id")
     ranked = _ranked(counts, "artist_id", k)
-    names = names_from_first_file(catalogue, "artist_id", ["artist_name"])
+    names = _names_for(ranked, catalogue, "artist_id", ["artist_name"])
     return (ranked.join(names, "artist_id", "left")
             .select("rank", "artist_id", "artist_name", "plays").orderBy("rank"))
 
@@ -68,6 +76,18 @@ def top_users_report(events: DataFrame, k: int = TOP_K) -> DataFrame:
     return _ranked(counts, "user_id", k).select("rank", "user_id", "plays").orderBy("rank")
 
 
+def plays_by(events: DataFrame, *parts: str) -> DataFrame:
+    """Distinct plays counted by any calendar parts of their UTC time (and other columns).
+
+    ``parts`` may name ``hour``, ``day``, ``week``, ``month``, ``year``,
+    ``weekday`` (Sunday = 0) or any log column such as ``level``.
+    """
+    plays = distinct_plays(events)
+    start = epoch_ms_to_timestamp("ts")
+    cols = [calendar_part(start, p) if p in CALENDAR_PARTS else F.col(p) for p in parts]
+    return plays.groupBy(*cols).agg(F.count(F.lit(1)).alias("plays"))
+
+
 def plays_by_hour_report(events: DataFrame) -> DataFrame:
     plays = distinct_plays(events)
     return (plays.groupBy(F.hour(epoch_ms_to_timestamp("ts")).alias("hour"), "level")
