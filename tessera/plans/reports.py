@@ -47,26 +47,28 @@ def names_from_first_file(catalogue: DataFrame, key: str, cols: list[str]) -> Da
                          ["source_file"]).select(key, *cols)
 
 
-def _names_for(ranked: DataFrame, catalogue: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """Names of the ranked ids only: the catalogue is first cut to the k ranked ids
-    (a broadcast of at most k keys), then reduced to its first-file row per id."""
-    wanted = catalogue.join(F.broadcast(ranked.select(key)), key, "left_semi")
-    return names_from_first_file(wanted, key, cols)
+def _with_names(ranked: DataFrame, catalogue: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Attach names from each ranked id's first-file catalogue row.
+
+    The k ranked rows (a proven bound) are broadcast into the catalogue scan,
+    and the matching rows are reduced per id, so the ranking is computed once
+    and the catalogue is never reduced as a whole.
+    """
+    rows = catalogue.select(key, "source_file", *cols).join(F.broadcast(ranked), key)
+    return first_per_key(rows, [key], ["source_file"])
 
 
 def top_songs_report(events: DataFrame, catalogue: DataFrame, k: int = TOP_K) -> DataFrame:
     counts = plays_per_catalogue_id(events, catalogue, "song_id")
     ranked = _ranked(counts, "song_id", k)
-    names = _names_for(ranked, catalogue, "song_id", ["title", "artist_name"])
-    return (ranked.join(names, "song_id", "left")
+    return (_with_names(ranked, catalogue, "song_id", ["title", "artist_name"])
             .select("rank", "song_id", "title", "artist_name", "plays").orderBy("rank"))
 
 
 def top_artists_report(events: DataFrame, catalogue: DataFrame, k: int = TOP_K) -> DataFrame:
     counts = plays_per_catalogue_id(events, catalogue, "artist_id")
     ranked = _ranked(counts, "artist_id", k)
-    names = _names_for(ranked, catalogue, "artist_id", ["artist_name"])
-    return (ranked.join(names, "artist_id", "left")
+    return (_with_names(ranked, catalogue, "artist_id", ["artist_name"])
             .select("rank", "artist_id", "artist_name", "plays").orderBy("rank"))
 
 
