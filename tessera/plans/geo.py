@@ -8,6 +8,8 @@ snapping it to the lattice and joining on the key.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.keys import grid_key_from_milli, milli_degrees
@@ -16,6 +18,8 @@ from tessera.operators.spatial import locate, polygon_edges
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
+log = logging.getLogger("tessera")
+
 # Lattice over the ward area, in thousandths of a degree: first value, last value, step.
 LATTICE_LAT = (-35000, -21020, 10)
 LATTICE_LON = (15900, 33480, 10)
@@ -197,7 +201,10 @@ def _wards(spark, input_dir):
 def location_grid_build(spark: SparkSession, input_dir: str) -> DataFrame:
     """Label the 0.01-degree lattice with wards; writes the table and a gzip JSON export."""
     out = scratch_path(spark, "location-grid")
-    return build_location_grid(spark, _wards(spark, input_dir), f"{out}/table", f"{out}/export")
+    wards = _wards(spark, input_dir)
+    grid = build_location_grid(spark, wards, f"{out}/table", f"{out}/export")
+    log.info("location grid: %s", grid_report(spark, grid, wards))
+    return grid
 
 
 def places_within_wards(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -244,7 +244,11 @@ def time_dim_numeric(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def time_dim_lake(spark: SparkSession, input_dir: str) -> DataFrame:
-    return time_lake(load_events(spark, input_dir))
+    """The lake's time table, written partitioned by year and month and read back."""
+    path = scratch_path(spark, "time-lake")
+    write_table(time_lake(load_events(spark, input_dir)), path, "errorifexists", ["year", "month"])
+    return spark.read.parquet(path).select("start_time", "hour", "day", "week", "month", "year",
+                                           "weekday")
 
 
 def max_ts_per_user(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,13 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.schemas import INPUT_COLUMNS
+
 INPUT_TABLES = ["song_records", "listen_events", "listen_csv_lines", "places",
                 "feature_codes", "postal_codes", "wards"]
 
 
+def input_schema(name: str) -> str | None:
+    """Declared schema (DDL) of a known input table."""
+    cols = INPUT_COLUMNS.get(name)
+    return ", ".join(f"`{c}` {t}" for c, t in cols) if cols else None
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``input_dir``."""
-    return spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
+    """Read one input table from ``input_dir`` with its declared schema when known."""
+    reader = spark.read
+    ddl = input_schema(name)
+    if ddl:
+        reader = reader.schema(ddl)
+    return reader.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
 
 
 def register_views(spark: SparkSession, input_dir: str, names=None) -> None:
