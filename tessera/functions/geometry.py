@@ -9,8 +9,6 @@ edges need no special case and nothing divides by zero.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, functions as F
 
 # Mean Earth radius in kilometres used for great-circle distances.
@@ -52,7 +50,3 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
     dlmb = F.radians(lon2 - lon1)
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
-
-
-def km_per_degree() -> float:
-    return math.pi * EARTH_RADIUS_KM / 180.0

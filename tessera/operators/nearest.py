@@ -14,7 +14,6 @@ of the antimeridian are also placed at longitude +/- 360 so that blocks wrap.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
@@ -92,7 +91,3 @@ def nearest(points: DataFrame, point_id: Sequence[str], lat: str, lon: str,
     for part in settled[1:]:
         out = out.unionByName(part)
     return out
-
-
-def km_to_degrees(km: float) -> float:
-    return km / (math.pi * EARTH_RADIUS_KM / 180.0)

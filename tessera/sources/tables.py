@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.schemas import INPUT_COLUMNS
 
+log = logging.getLogger("tessera")
+
 INPUT_TABLES = ["song_records", "listen_events", "listen_csv_lines", "places",
                 "feature_codes", "postal_codes", "wards"]
 
@@ -16,8 +20,20 @@ def input_schema(name: str) -> str | None:
     return ", ".join(f"`{c}` {t}" for c, t in cols) if cols else None
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: every time part the jobs compute is a UTC part."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        log.warning("setting spark.sql.session.timeZone to UTC (was %s)",
+                    spark.conf.get("spark.sql.session.timeZone"))
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``input_dir`` with its declared schema when known."""
+    """Read one input table from ``input_dir`` with its declared schema when known.
+
+    Reading an input pins the session time zone to UTC (see :func:`ensure_utc`).
+    """
+    ensure_utc(spark)
     reader = spark.read
     ddl = input_schema(name)
     if ddl:
