@@ -239,6 +239,18 @@ def ward_place_counts(spark: SparkSession, input_dir: str) -> DataFrame:
                     F.coalesce("postal_rows", F.lit(0)).cast("long").alias("postal_rows")))
 
 
+def province_ward_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Wards, places within them, their population and touching postal rows per province and district."""
+    counts = ward_place_counts(spark, input_dir)
+    wards = _wards(spark, input_dir).select(
+        F.col("WardID").alias("ward_id"), F.col("ProvinceName").alias("province_name"),
+        F.col("DistrictMunicipalityCode").alias("district_code"))
+    return (counts.join(wards, "ward_id")
+            .groupBy("province_code", "province_name", "district_code")
+            .agg(F.count(F.lit(1)).alias("wards"), F.sum("places").alias("places"),
+                 F.sum("population").alias("population"), F.sum("postal_rows").alias("postal_rows")))
+
+
 def reverse_geocode(spark: SparkSession, input_dir: str) -> DataFrame:
     return geocode(read_table(spark, input_dir, "places"), _wards(spark, input_dir))
 
@@ -414,3 +426,12 @@ best AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY rid
 SELECT pr.postal_code, pr.place_name, pr.latitude, pr.longitude, best.geonameid, best.name,
        best.distance_km
 FROM pr LEFT JOIN best USING (rid)"""
+
+PROVINCE_WARD_ROLLUP_SQL = f"""
+WITH counts AS ({WARD_PLACE_COUNTS_SQL})
+SELECT c.province_code, w.ProvinceName AS province_name, w.DistrictMunicipalityCode AS district_code,
+       count(*) AS wards, CAST(sum(c.places) AS BIGINT) AS places,
+       CAST(sum(c.population) AS BIGINT) AS population,
+       CAST(sum(c.postal_rows) AS BIGINT) AS postal_rows
+FROM counts c JOIN wards w ON w.WardID = c.ward_id
+GROUP BY c.province_code, w.ProvinceName, w.DistrictMunicipalityCode"""

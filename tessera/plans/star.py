@@ -251,6 +251,30 @@ def time_dim_lake(spark: SparkSession, input_dir: str) -> DataFrame:
                                            "weekday")
 
 
+def catalogue_disagreements(catalogue: DataFrame) -> DataFrame:
+    """Song ids whose catalogue rows disagree, with the distinct values of each field.
+
+    Exact repeats do not count; a copied file that edits the year or the
+    artist's location does.  Arrays of distinct values are bounded by the
+    number of copies of one song file.
+    """
+    fields = ["title", "artist_id", "year", "duration", "artist_location"]
+    rows = catalogue.select("song_id", "source_file", *fields)
+    per_song = rows.groupBy("song_id").agg(
+        F.count_distinct("source_file").alias("files"),
+        *[F.sort_array(F.collect_set(F.col(c).cast("string"))).alias(f"{c}_values") for c in fields])
+    differs = None
+    for c in fields:
+        cond = F.size(f"{c}_values") > 1
+        differs = cond if differs is None else (differs | cond)
+    return per_song.where(differs)
+
+
+def catalogue_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Audit of song ids whose copies disagree, to check first/last-row-wins choices."""
+    return catalogue_disagreements(load_catalogue(spark, input_dir))
+
+
 def max_ts_per_user(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each user's last event time over all pages and their number of events."""
     events = load_events(spark, input_dir)
@@ -349,3 +373,16 @@ SELECT make_timestamp(p.ts * 1000) AS start_time, p.userId AS user_id, p.level,
        CAST(year(make_timestamp(p.ts * 1000)) AS INT) AS year,
        CAST(month(make_timestamp(p.ts * 1000)) AS INT) AS month
 FROM plays p JOIN cat c ON p.artist = c.artist_name AND p.song = c.title"""
+
+CATALOGUE_DUPLICATES_SQL = """
+WITH per_song AS (
+  SELECT song_id, count(DISTINCT source_file) AS files,
+         list_sort(list_distinct(list(CAST(title AS VARCHAR)))) AS title_values,
+         list_sort(list_distinct(list(CAST(artist_id AS VARCHAR)))) AS artist_id_values,
+         list_sort(list_distinct(list(CAST(year AS VARCHAR)))) AS year_values,
+         list_sort(list_distinct(list(CAST(duration AS VARCHAR)))) AS duration_values,
+         list_sort(list_distinct(list(CAST(artist_location AS VARCHAR)))) AS artist_location_values
+  FROM song_records GROUP BY song_id)
+SELECT * FROM per_song
+WHERE len(title_values) > 1 OR len(artist_id_values) > 1 OR len(year_values) > 1
+   OR len(duration_values) > 1 OR len(artist_location_values) > 1"""
