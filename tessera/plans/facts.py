@@ -54,6 +54,7 @@ def with_hash_ids(plays: DataFrame) -> DataFrame:
 
 
 def songplay_hash_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each play with its whole-second start time and MD5 fact id."""
     plays = with_hash_ids(song_plays(load_events(spark, input_dir)))
     return plays.select("sessionId", "itemInSession", "ts", "start_time", "songplay_id")
 
@@ -69,6 +70,7 @@ def numbered_plays(events: DataFrame) -> DataFrame:
 
 
 def songplay_surrogate_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distinct plays numbered 1, 2, ... in time order, gap-free and reproducible."""
     numbered = numbered_plays(load_events(spark, input_dir))
     return numbered.select("songplay_id", "ts", "sessionId", "itemInSession", "userId")
 
@@ -80,6 +82,7 @@ def new_facts(batch_plays: DataFrame, stored_plays: DataFrame) -> DataFrame:
 
 
 def new_facts_only(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Plays of the later files whose (start time, user) pair the earlier files do not hold."""
     plays = song_plays(load_events(spark, input_dir))
     stored = plays.where(F.col("source_file") < FACT_CUTOFF_FILE)
     batch = plays.where(~(F.col("source_file") < FACT_CUTOFF_FILE))
@@ -107,6 +110,7 @@ def song_artist_lookup(catalogue: DataFrame) -> DataFrame:
 
 
 def song_artist_join(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distinct songs with their artist names: the lookup base for matching plays."""
     return song_artist_lookup(load_catalogue(spark, input_dir))
 
 

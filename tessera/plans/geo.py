@@ -65,6 +65,7 @@ def lattice(spark: SparkSession, lat=LATTICE_LAT, lon=LATTICE_LON,
 
 
 def ward_attributes(wards: DataFrame) -> DataFrame:
+    """Ward attribute columns under their output names."""
     return wards.select(*[F.col(src).alias(dst) for src, dst in WARD_ATTRIBUTES])
 
 
@@ -99,6 +100,7 @@ def grid_report(spark: SparkSession, grid: DataFrame, wards: DataFrame) -> dict[
 
 
 def places_in_wards(places: DataFrame, wards: DataFrame, predicate: str) -> DataFrame:
+    """(geonameid, ward_id) pairs of places within / intersecting wards."""
     return locate(places, ["geonameid"], "longitude", "latitude", wards, "WardID",
                   predicate=predicate).select("geonameid", F.col("WardID").alias("ward_id"))
 
@@ -159,12 +161,14 @@ def nearest_populated(postal: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def extent(df: DataFrame, name: str, lat: str, lon: str) -> DataFrame:
+    """Minimum and maximum of a latitude and a longitude column, as one row named ``name``."""
     return df.agg(F.lit(name).alias("table_name"), F.min(lat).alias("min_latitude"),
                   F.max(lat).alias("max_latitude"), F.min(lon).alias("min_longitude"),
                   F.max(lon).alias("max_longitude"))
 
 
 def ward_vertices(wards: DataFrame) -> DataFrame:
+    """Every vertex of every ring of every ward as rows (x, y)."""
     parts = wards.select(F.explode("geometry").alias("rings"))
     rings = parts.select(F.explode("rings").alias("v"))
     return rings.select(F.inline("v"))
@@ -208,16 +212,19 @@ def location_grid_build(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def places_within_wards(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Places paired with every ward strictly containing them."""
     return places_in_wards(read_table(spark, input_dir, "places"), _wards(spark, input_dir),
                            "within")
 
 
 def wards_intersect_places(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Wards paired with every place inside them or on their boundary."""
     return places_in_wards(read_table(spark, input_dir, "places"), _wards(spark, input_dir),
                            "intersects").select("ward_id", "geonameid")
 
 
 def wards_intersect_postal_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Wards paired with every postal row inside them or on their boundary; repeats kept."""
     return postal_in_wards(read_table(spark, input_dir, "postal_codes"), _wards(spark, input_dir))
 
 
@@ -252,10 +259,12 @@ def province_ward_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def reverse_geocode(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ward, municipality and province of each place's lattice cell."""
     return geocode(read_table(spark, input_dir, "places"), _wards(spark, input_dir))
 
 
 def nearest_place(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Nearest populated place of every postal row by great-circle distance."""
     return nearest_populated(read_table(spark, input_dir, "postal_codes"),
                              read_table(spark, input_dir, "places"))
 
@@ -270,6 +279,7 @@ def coordinate_extent(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def ward_shapes_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Shape structure of each ward: parts, rings, holes, vertices, open rings."""
     return shape_summary(_wards(spark, input_dir))
 
 

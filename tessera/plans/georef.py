@@ -37,6 +37,7 @@ def enrich_places(places: DataFrame, feature_codes: DataFrame) -> DataFrame:
 
 def build_geo_reference(places: DataFrame, feature_codes: DataFrame, postal: DataFrame,
                         wards: DataFrame) -> GeoReference:
+    """Enriched places, postal points and both ward coverage joins."""
     enriched = enrich_places(places, feature_codes)
     postal_pts = postal.withColumn("point", make_point("longitude", "latitude"))
     wards_places = locate(places, ["geonameid"], "longitude", "latitude", wards, "WardID",

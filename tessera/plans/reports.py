@@ -59,6 +59,7 @@ def _with_names(ranked: DataFrame, catalogue: DataFrame, key: str, cols: list[st
 
 
 def top_songs_report(events: DataFrame, catalogue: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Top ``k`` song ids by distinct matched plays, ties by id, with first-file names."""
     counts = plays_per_catalogue_id(events, catalogue, "song_id")
     ranked = _ranked(counts, "song_id", k)
     return (_with_names(ranked, catalogue, "song_id", ["title", "artist_name"])
@@ -66,6 +67,7 @@ def top_songs_report(events: DataFrame, catalogue: DataFrame, k: int = TOP_K) ->
 
 
 def top_artists_report(events: DataFrame, catalogue: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Top ``k`` artist ids by distinct matched plays, ties by id, with first-file names."""
     counts = plays_per_catalogue_id(events, catalogue, "artist_id")
     ranked = _ranked(counts, "artist_id", k)
     return (_with_names(ranked, catalogue, "artist_id", ["artist_name"])
@@ -73,6 +75,7 @@ def top_artists_report(events: DataFrame, catalogue: DataFrame, k: int = TOP_K)
 
 
 def top_users_report(events: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Top ``k`` listeners by distinct plays, ties by user id."""
     plays = distinct_plays(events).where(F.col("userId").isNotNull() & (F.col("userId") != ""))
     counts = plays.groupBy(F.col("userId").alias("user_id")).agg(F.count(F.lit(1)).alias("plays"))
     return _ranked(counts, "user_id", k).select("rank", "user_id", "plays").orderBy("rank")
@@ -91,12 +94,14 @@ def plays_by(events: DataFrame, *parts: str) -> DataFrame:
 
 
 def plays_by_hour_report(events: DataFrame) -> DataFrame:
+    """Distinct plays per UTC hour and level."""
     plays = distinct_plays(events)
     return (plays.groupBy(F.hour(epoch_ms_to_timestamp("ts")).alias("hour"), "level")
             .agg(F.count(F.lit(1)).alias("plays")))
 
 
 def plays_by_day_report(events: DataFrame) -> DataFrame:
+    """Distinct plays, paid plays and distinct listeners per UTC day."""
     plays = distinct_plays(events)
     listener = F.when(F.col("userId") != "", F.col("userId"))
     return (plays.groupBy(utc_day("ts").alias("day"))
@@ -221,10 +226,12 @@ def unmatched_titles(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs (spark, input_dir)
 
 def session_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per listener session: plays, distinct songs, seconds listened, first and last play."""
     return session_summaries(load_events(spark, input_dir))
 
 
 def unmatched_play_titles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Played texts missing from the catalogue, with a near-match flag."""
     return unmatched_titles(load_events(spark, input_dir), load_catalogue(spark, input_dir))
 
 
@@ -244,22 +251,27 @@ def top_users(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def plays_by_hour(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distinct plays per UTC hour and level."""
     return plays_by_hour_report(load_events(spark, input_dir))
 
 
 def plays_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily plays, paid plays and distinct listeners."""
     return plays_by_day_report(load_events(spark, input_dir))
 
 
 def daily_listeners_approx(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Approximate distinct listeners per UTC day (mergeable sketches)."""
     return daily_listeners_estimate(load_events(spark, input_dir))
 
 
 def level_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each change of a listener's subscription level, in play order."""
     return level_changes_report(load_events(spark, input_dir))
 
 
 def star_join_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Matched plays with user, song, artist and calendar attributes."""
     return star_join(load_events(spark, input_dir), load_catalogue(spark, input_dir))
 
 

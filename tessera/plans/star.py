@@ -33,10 +33,12 @@ ARTIST_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]
 
 
 def load_events(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The activity log of ``input_dir``."""
     return read_table(spark, input_dir, "listen_events")
 
 
 def load_catalogue(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The song catalogue of ``input_dir``."""
     return read_table(spark, input_dir, "song_records")
 
 
@@ -204,42 +206,52 @@ def song_plays_filter(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def songs_dim_lake(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Songs as distinct catalogue rows over the five song columns."""
     return songs_distinct(load_catalogue(spark, input_dir))
 
 
 def songs_dim_first_wins(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per song id from its first-file row."""
     return songs_first_wins(load_catalogue(spark, input_dir))
 
 
 def artists_dim_lake(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Artists as distinct catalogue rows over the artist columns."""
     return artists_distinct(load_catalogue(spark, input_dir))
 
 
 def artists_dim_last_wins(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per artist id from its last-file row, nulls included."""
     return artists_last_wins(load_catalogue(spark, input_dir))
 
 
 def artists_dim_max_coordinates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per (artist_id, name, location) with the largest coordinates."""
     return artists_max_coordinates(load_catalogue(spark, input_dir))
 
 
 def users_dim_latest_play(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per listener from their latest play."""
     return users_latest_play(load_events(spark, input_dir))
 
 
 def users_dim_last_processed(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per listener from their last play in file processing order."""
     return users_last_processed(load_events(spark, input_dir))
 
 
 def users_dim_distinct_levels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distinct listener rows among plays (one per level held)."""
     return users_distinct_levels(load_events(spark, input_dir))
 
 
 def time_dim_named(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Calendar rows of play times with English names."""
     return time_named(load_events(spark, input_dir))
 
 
 def time_dim_numeric(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Calendar rows of play times with numeric parts."""
     return time_numeric(load_events(spark, input_dir))
 
 

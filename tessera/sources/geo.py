@@ -22,14 +22,17 @@ def _read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 def read_places(spark: SparkSession, path: str) -> DataFrame:
+    """Gazetteer places from headerless tab-separated files."""
     return _read_tsv(spark, path, PLACES)
 
 
 def read_feature_codes(spark: SparkSession, path: str) -> DataFrame:
+    """Feature-code descriptions from headerless tab-separated files."""
     return _read_tsv(spark, path, FEATURE_CODES)
 
 
 def read_postal_codes(spark: SparkSession, path: str) -> DataFrame:
+    """Postal-code points from headerless tab-separated files (codes as text)."""
     return _read_tsv(spark, path, POSTAL_CODES)
 
 

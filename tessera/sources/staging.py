@@ -82,4 +82,5 @@ def read_csv_with_source(spark: SparkSession, root: str, schema: T.StructType |
 
 
 def blank_to_null(col: Column) -> Column:
+    """Null where the text is empty or only spaces."""
     return F.when(F.trim(col) == "", F.lit(None)).otherwise(col)
