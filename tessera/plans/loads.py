@@ -77,7 +77,7 @@ def tables_reset(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Returns one row per table with its declared column count and row count.
     """
-    database = "sparkify"
+    database = "music_star"
     names = reset_tables(spark, database, scratch_path(spark, "warehouse"))
     events = load_events(spark, input_dir)
     catalogue = load_catalogue(spark, input_dir)
@@ -129,7 +129,7 @@ def clustered_write(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = {"songs": songs_distinct(catalogue), "artists": artists_distinct(catalogue),
               "users": users_latest_play(events), "time": time_lake(events),
               "songplays": fact_lake(events, catalogue)}
-    names = clustered_tables(spark, tables, "sparkify_clustered",
+    names = clustered_tables(spark, tables, "music_star_clustered",
                              scratch_path(spark, "clustered"))
     return spark.table(names["songplays"])
 

@@ -60,7 +60,7 @@ def test_user_session_lookup_is_in_play_order(spark, data_root):
 def test_clustered_tables_are_bucketed(spark, data_root):
     fact = loads.clustered_write(spark, f"{data_root}/sf0.001")
     desc = {r["col_name"]: r["data_type"] for r in
-            spark.sql("DESCRIBE TABLE EXTENDED sparkify_clustered.songplays").collect()}
+            spark.sql("DESCRIBE TABLE EXTENDED music_star_clustered.songplays").collect()}
     assert "Bucket Columns" in desc and "song_id" in desc["Bucket Columns"]
     assert "Sort Columns" in desc and "start_time" in desc["Sort Columns"]
     assert fact.count() > 0
