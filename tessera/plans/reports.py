@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tessera.functions.calendar import (CALENDAR_PARTS, calendar_part, epoch_ms_to_timestamp,
                                        utc_day, weekday_sunday0)
 from tessera.operators.keys import first_per_key, last_per_key
-from tessera.operators.matching import distinct_plays, play_counts_by_text
+from tessera.operators.matching import distinct_plays, play_counts_by_text, song_plays
 from tessera.plans.sqltext import EVENT_COLUMNS, PLAYS_CTE
 from tessera.plans.star import EVENT_ORDER, load_catalogue, load_events
 
@@ -223,8 +223,38 @@ def unmatched_titles(events: DataFrame, catalogue: DataFrame) -> DataFrame:
                           F.col("__a").isNotNull().alias("near_match"))
 
 
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Listeners active in each week after the week they registered, per registration week.
+
+    A listener's cohort is the (Monday-based) week of their earliest registration
+    time; activity weeks come from their plays.  Both sides are reduced to one
+    row per listener, or per listener and week, before they meet, so a very
+    active listener contributes at most one row per week.
+    """
+    plays = song_plays(events).where(F.col("userId").isNotNull() & (F.col("userId") != "")
+                                     & F.col("registration").isNotNull())
+    cohorts = plays.groupBy("userId").agg(F.min("registration").alias("registration")).select(
+        "userId", F.to_date(F.date_trunc("week", F.timestamp_millis(
+            F.floor("registration").cast("long")))).alias("cohort_week"))
+    weeks = plays.select("userId", F.to_date(F.date_trunc("week", epoch_ms_to_timestamp("ts")))
+                         .alias("week")).distinct()
+    active = weeks.join(cohorts, "userId")
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = (active.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int")
+                             .alias("week_offset"))
+              .agg(F.count(F.lit(1)).alias("listeners")))
+    return (counts.join(sizes, "cohort_week")
+            .select("cohort_week", "week_offset", "listeners", "cohort_size",
+                    (F.col("listeners") / F.col("cohort_size")).alias("retention")))
+
+
 # ---------------------------------------------------------------- jobs (spark, input_dir)
 
+def listener_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weekly retention of listeners by registration week."""
+    return weekly_retention(load_events(spark, input_dir))
+
+
 def session_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per listener session: plays, distinct songs, seconds listened, first and last play."""
     return session_summaries(load_events(spark, input_dir))
@@ -359,3 +389,18 @@ missing AS (SELECT * FROM counts c WHERE NOT EXISTS (
 loose AS (SELECT DISTINCT lower(trim(artist_name)) AS a, lower(trim(title)) AS t FROM song_records)
 SELECT m.artist, m.song, m.plays, m.listeners, l.a IS NOT NULL AS near_match
 FROM missing m LEFT JOIN loose l ON lower(trim(m.artist)) = l.a AND lower(trim(m.song)) = l.t"""
+
+LISTENER_RETENTION_SQL = """
+WITH plays AS (SELECT * FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL
+               AND userId <> '' AND registration IS NOT NULL),
+cohorts AS (SELECT userId, CAST(date_trunc('week', make_timestamp(
+                CAST(floor(min(registration)) AS BIGINT) * 1000)) AS DATE) AS cohort_week
+            FROM plays GROUP BY userId),
+weeks AS (SELECT DISTINCT userId, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week
+          FROM plays),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY cohort_week),
+counts AS (SELECT cohort_week, CAST(datediff('day', cohort_week, week) / 7 AS INT) AS week_offset,
+                  count(*) AS listeners
+           FROM weeks JOIN cohorts USING (userId) GROUP BY 1, 2)
+SELECT cohort_week, week_offset, listeners, cohort_size, listeners / cohort_size AS retention
+FROM counts JOIN sizes USING (cohort_week)"""

@@ -15,6 +15,7 @@ CASES = [
     (reports.star_join_report, reports.STAR_JOIN_REPORT_SQL),
     (reports.session_summary, reports.SESSION_SUMMARY_SQL),
     (reports.unmatched_play_titles, reports.UNMATCHED_PLAY_TITLES_SQL),
+    (reports.listener_retention, reports.LISTENER_RETENTION_SQL),
     (star.song_plays_filter, star.SONG_PLAYS_FILTER_SQL),
     (star.songs_dim_lake, star.SONGS_DIM_LAKE_SQL),
     (star.songs_dim_first_wins, star.SONGS_DIM_FIRST_WINS_SQL),
