@@ -223,6 +223,48 @@ def unmatched_titles(events: DataFrame, catalogue: DataFrame) -> DataFrame:
                           F.col("__a").isNotNull().alias("near_match"))
 
 
+def gap_sessions(events: DataFrame, gap_ms: int = 30 * 60 * 1000,
+                 bucket_ms: int = 3_600_000) -> DataFrame:
+    """Listening sessions cut wherever a listener is idle for more than ``gap_ms``.
+
+    One row per listener and gap session (numbered from 1 in time order) with
+    its first and last play, plays, and how many logged session ids it spans.
+    As in :func:`level_changes_report`, the ordered scan is windowed per
+    (listener, time bucket): each bucket's first play looks back to the last
+    play of the listener's previous non-empty bucket, and session numbers are
+    running counts within the bucket plus the counts of earlier buckets, taken
+    from a per-bucket summary -- no window ever holds a listener's whole history.
+    """
+    order = [*EVENT_ORDER]
+    plays = (distinct_plays(events)
+             .where(F.col("userId").isNotNull() & (F.col("userId") != ""))
+             .select("userId", *order)
+             .withColumn("bucket", F.floor(F.col("ts") / F.lit(bucket_ms))))
+    in_bucket = Window.partitionBy("userId", "bucket").orderBy(*order)
+    lagged = (plays.withColumn("rn", F.row_number().over(in_bucket))
+              .withColumn("prev_ts", F.lag("ts").over(in_bucket)))
+    by_bucket = Window.partitionBy("userId").orderBy("bucket")
+    last_ts = (plays.groupBy("userId", "bucket").agg(F.max("ts").alias("last_ts"))
+               .select("userId", "bucket", F.lag("last_ts").over(by_bucket).alias("before_ts")))
+    prev = F.when(F.col("rn") == 1, F.col("before_ts")).otherwise(F.col("prev_ts"))
+    flagged = (lagged.join(last_ts, ["userId", "bucket"])
+               .withColumn("new", (prev.isNull() | ((F.col("ts") - prev) > gap_ms)).cast("int")))
+    running = flagged.withColumn(
+        "in_bucket", F.sum("new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    earlier = Window.partitionBy("userId").orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = (flagged.groupBy("userId", "bucket").agg(F.sum("new").alias("n"))
+               .select("userId", "bucket",
+                       F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    numbered = running.join(offsets, ["userId", "bucket"]).withColumn(
+        "gap_session", (F.col("before") + F.col("in_bucket")).cast("int"))
+    return (numbered.groupBy(F.col("userId").alias("user_id"), "gap_session")
+            .agg(epoch_ms_to_timestamp(F.min("ts")).alias("started_at"),
+                 epoch_ms_to_timestamp(F.max("ts")).alias("ended_at"),
+                 F.count(F.lit(1)).alias("plays"),
+                 F.count_distinct("sessionId").alias("logged_sessions")))
+
+
 def weekly_retention(events: DataFrame) -> DataFrame:
     """Listeners active in each week after the week they registered, per registration week.
 
@@ -250,6 +292,11 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs (spark, input_dir)
 
+def session_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sessions re-cut by 30-minute inactivity gaps, with the logged sessions each spans."""
+    return gap_sessions(load_events(spark, input_dir))
+
+
 def listener_retention(spark: SparkSession, input_dir: str) -> DataFrame:
     """Weekly retention of listeners by registration week."""
     return weekly_retention(load_events(spark, input_dir))
@@ -404,3 +451,16 @@ counts AS (SELECT cohort_week, CAST(datediff('day', cohort_week, week) / 7 AS IN
            FROM weeks JOIN cohorts USING (userId) GROUP BY 1, 2)
 SELECT cohort_week, week_offset, listeners, cohort_size, listeners / cohort_size AS retention
 FROM counts JOIN sizes USING (cohort_week)"""
+
+SESSION_GAPS_SQL = f"""
+WITH {PLAYS_CTE},
+o AS (SELECT userId, ts, sessionId, itemInSession,
+             CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800000 THEN 1 ELSE 0 END AS new
+      FROM plays WHERE userId IS NOT NULL AND userId <> ''
+      WINDOW w AS (PARTITION BY userId ORDER BY ts, sessionId, itemInSession)),
+n AS (SELECT *, CAST(sum(new) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INT) AS gap_session FROM o)
+SELECT userId AS user_id, gap_session, make_timestamp(min(ts) * 1000) AS started_at,
+       make_timestamp(max(ts) * 1000) AS ended_at, count(*) AS plays,
+       count(DISTINCT sessionId) AS logged_sessions
+FROM n GROUP BY userId, gap_session"""

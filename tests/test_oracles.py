@@ -16,6 +16,7 @@ CASES = [
     (reports.session_summary, reports.SESSION_SUMMARY_SQL),
     (reports.unmatched_play_titles, reports.UNMATCHED_PLAY_TITLES_SQL),
     (reports.listener_retention, reports.LISTENER_RETENTION_SQL),
+    (reports.session_gaps, reports.SESSION_GAPS_SQL),
     (star.song_plays_filter, star.SONG_PLAYS_FILTER_SQL),
     (star.songs_dim_lake, star.SONGS_DIM_LAKE_SQL),
     (star.songs_dim_first_wins, star.SONGS_DIM_FIRST_WINS_SQL),

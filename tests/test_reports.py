@@ -2,7 +2,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from tessera.plans.reports import daily_listeners_estimate, level_changes_report, plays_by_day
+from tessera.plans.reports import (daily_listeners_estimate, gap_sessions, level_changes_report,
+                                   plays_by_day)
 
 
 def test_level_changes_across_time_buckets_match_a_plain_scan(spark):
@@ -53,3 +54,30 @@ def test_plays_by_day_counts_replays_once(spark, data_root):
     df = plays_by_day(spark, f"{data_root}/sf0.001")
     assert df.columns == ["day", "plays", "paid_plays", "listeners"]
     assert df.where("paid_plays > plays").count() == 0
+
+
+def test_gap_sessions_across_many_buckets_match_a_plain_scan(spark):
+    rng = random.Random(5)
+    rows, ts = [], 1_756_700_000_000
+    for i in range(500):
+        user = "9" if i % 4 else "3"
+        ts += rng.choice([100, 900, 2500, 7000])
+        rows.append((user, ts, 1 + i // 60, i % 11, "NextSong"))
+    df = spark.createDataFrame(rows, "userId string, ts long, sessionId long, itemInSession int, "
+                               "page string")
+    got = sorted((r["user_id"], r["gap_session"], r["plays"], r["logged_sessions"]) for r in
+                 gap_sessions(df, gap_ms=5000, bucket_ms=3000).collect())
+    expected, by_user = [], {}
+    for r in sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3])):
+        by_user.setdefault(r[0], []).append(r)
+    for user, plays in by_user.items():
+        sessions, prev = [], None
+        for p in plays:
+            if prev is None or p[1] - prev > 5000:
+                sessions.append([])
+            sessions[-1].append(p)
+            prev = p[1]
+        for n, sess in enumerate(sessions, 1):
+            expected.append((user, n, len(sess), len({p[2] for p in sess})))
+    assert got == sorted(expected)
+    assert len(got) > 20
