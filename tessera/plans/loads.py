@@ -8,8 +8,9 @@ from tessera.operators.keys import first_per_key, insert_ignore, last_per_key, u
 from tessera.operators.loads import check_load_request, load_into, write_table
 from tessera.operators.matching import song_plays
 from tessera.plans.facts import CATALOGUE_CUTOFF_FILE
-from tessera.plans.star import (SONG_COLUMNS, _artist_projection, fact_lake, load_catalogue,
-                                load_events, songs_distinct, time_lake)
+from tessera.plans.star import (SONG_COLUMNS, artist_rows, artists_distinct, fact_lake,
+                                load_catalogue, load_events, songs_distinct, time_lake,
+                                users_latest_play)
 from tessera.schemas import STAGING_DDL, STAR_DDL
 from tessera.session import scratch_path
 
@@ -36,7 +37,7 @@ def keyed_insert_ignore(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def keyed_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
     """The last batch row per artist_id replaces every stored column, nulls included."""
-    rows = _artist_projection(load_catalogue(spark, input_dir), ["source_file"])
+    rows = artist_rows(load_catalogue(spark, input_dir), ["source_file"])
     early = F.col("source_file") < CATALOGUE_CUTOFF_FILE
     out = scratch_path(spark, "upsert")
     stored = merge_to_new_location(
@@ -125,7 +126,6 @@ def clustered_tables(spark: SparkSession, tables: dict[str, DataFrame], database
 def clustered_write(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the lake star tables clustered; returns the fact table."""
     events, catalogue = load_events(spark, input_dir), load_catalogue(spark, input_dir)
-    from tessera.plans.star import artists_distinct, users_latest_play
     tables = {"songs": songs_distinct(catalogue), "artists": artists_distinct(catalogue),
               "users": users_latest_play(events), "time": time_lake(events),
               "songplays": fact_lake(events, catalogue)}

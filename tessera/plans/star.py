@@ -57,7 +57,7 @@ def songs_first_wins(catalogue: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- artists
 
-def _artist_projection(catalogue: DataFrame, keep=()) -> DataFrame:
+def artist_rows(catalogue: DataFrame, keep=()) -> DataFrame:
     return catalogue.select(F.col("artist_id"), F.col("artist_name").alias("name"),
                             F.col("artist_location").alias("location"),
                             F.col("artist_latitude").alias("latitude"),
@@ -66,12 +66,12 @@ def _artist_projection(catalogue: DataFrame, keep=()) -> DataFrame:
 
 def artists_distinct(catalogue: DataFrame) -> DataFrame:
     """Distinct artist rows; an artist_id with an edited location has several rows."""
-    return _artist_projection(catalogue).distinct()
+    return artist_rows(catalogue).distinct()
 
 
 def artists_last_wins(catalogue: DataFrame) -> DataFrame:
     """One row per artist_id from its row in the largest source file, nulls included."""
-    return last_per_key(_artist_projection(catalogue, ["source_file"]), ["artist_id"],
+    return last_per_key(artist_rows(catalogue, ["source_file"]), ["artist_id"],
                         ["source_file"]).select(*ARTIST_COLUMNS)
 
 
@@ -85,7 +85,7 @@ def artists_max_coordinates(catalogue: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- users
 
-def _user_projection(df: DataFrame) -> DataFrame:
+def user_rows(df: DataFrame) -> DataFrame:
     return df.select(F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
                      F.col("lastName").alias("last_name"), "gender", "level")
 
@@ -95,7 +95,7 @@ def users_latest_play(events: DataFrame) -> DataFrame:
     plays = song_plays(events)
     latest = last_per_key(plays.select("userId", *EVENT_ORDER, "firstName", "lastName",
                                        "gender", "level"), ["userId"], EVENT_ORDER)
-    return _user_projection(latest)
+    return user_rows(latest)
 
 
 def users_last_processed(events: DataFrame) -> DataFrame:
@@ -104,12 +104,12 @@ def users_last_processed(events: DataFrame) -> DataFrame:
     order = ["source_file", *EVENT_ORDER]
     latest = last_per_key(plays.select("userId", *order, "firstName", "lastName", "gender",
                                        "level"), ["userId"], order)
-    return _user_projection(latest)
+    return user_rows(latest)
 
 
 def users_distinct_levels(events: DataFrame) -> DataFrame:
     """Distinct listener rows among plays; a listener who changed level has one row per level."""
-    return _user_projection(song_plays(events)).distinct()
+    return user_rows(song_plays(events)).distinct()
 
 
 # ---------------------------------------------------------------- time

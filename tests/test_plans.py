@@ -2,9 +2,11 @@
 filters pushed into the scans, and ordered lookups."""
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import checks, facts, geo, jobs, keyed, loads, reports, star
 
@@ -46,8 +48,7 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 
 def test_run_slice_filter_is_pushed_down(spark, data_root):
     events = spark.read.parquet(f"{data_root}/sf0.001/listen_events.parquet")
-    from pyspark.sql import functions as F
-    day = events.where(F.col("source_file") == jobs.run_file(__import__("datetime").date(2025, 9, 2)))
+    day = events.where(F.col("source_file") == jobs.run_file(dt.date(2025, 9, 2)))
     assert "EqualTo(source_file,log_data/2025/09/2025-09-02-events.json)" in plan_text(day)
 
 
