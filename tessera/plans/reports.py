@@ -133,9 +133,11 @@ def level_changes_report(events: DataFrame, bucket_ms: int = 3_600_000) -> DataF
     and the first play of each bucket is compared with the last play of the
     listener's previous non-empty bucket, found from a per-bucket summary.
     """
-    plays = (distinct_plays(events)
+    # Only the ordering fields and the level matter: plays equal on these five
+    # can never add a change row, so a narrow distinct replaces the full one.
+    plays = (song_plays(events)
              .where(F.col("userId").isNotNull() & (F.col("userId") != ""))
-             .select("userId", *EVENT_ORDER, "level")
+             .select("userId", *EVENT_ORDER, "level").distinct()
              .withColumn("bucket", F.floor(F.col("ts") / F.lit(bucket_ms))))
     order = [*EVENT_ORDER, "level"]
     in_bucket = Window.partitionBy("userId", "bucket").orderBy(*order)
@@ -167,7 +169,9 @@ def star_join(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     matched = (plays.join(keys, (plays.artist == keys.artist_name) & (plays.song == keys.title))
                .drop("artist_name", "title"))
     songs = names_from_first_file(catalogue, "song_id", ["title", "artist_id", "artist_name"])
-    users = last_per_key(plays.select("userId", *EVENT_ORDER, "firstName", "lastName"),
+    # A maximum is unchanged by replays, so users come from the raw plays with
+    # partial aggregation rather than from a second full de-duplication.
+    users = last_per_key(song_plays(events).select("userId", *EVENT_ORDER, "firstName", "lastName"),
                          ["userId"], EVENT_ORDER).select(
         "userId", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"))
     start = epoch_ms_to_timestamp("ts")
