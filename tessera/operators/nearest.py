@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from tessera.functions.geometry import EARTH_RADIUS_KM, haversine_km
 from tessera.session import checkpoint_dir
 
-LEVELS = (0.1, 0.4, 1.6, 6.4, 25.6)
+LEVELS = (0.05, 0.25, 1.25, 6.25, 31.25)
 GLOBAL_CELL = 180.0
 
 
