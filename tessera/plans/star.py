@@ -16,6 +16,8 @@ the input tables and call them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.calendar import calendar_names, calendar_parts, epoch_ms_to_timestamp
@@ -157,20 +159,33 @@ def fact_lake(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def build_lake(events: DataFrame, catalogue: DataFrame, output: str, replace: bool = False,
-               song_partitions=("year", "artist_id")) -> dict[str, str]:
+               song_partitions=("year", "artist_id"), concurrent: bool = True) -> dict[str, str]:
     """Write the five star tables as Parquet under ``output``; returns table -> path.
 
-    Refuses to write over existing output unless ``replace`` is true.
+    Refuses to write over existing output unless ``replace`` is true.  The five
+    writes are independent, so they are submitted as concurrent Spark jobs: a
+    write bound by file creation (songs, one folder per year and artist) then
+    overlaps with the compute-bound ones instead of running after them.
     """
     mode = "overwrite" if replace else "errorifexists"
     paths = {name: f"{output.rstrip('/')}/{name}" for name in
              ("songs", "artists", "users", "time", "songplays")}
-    write_table(songs_distinct(catalogue), paths["songs"], mode, list(song_partitions),
-                spread="hash")
-    write_table(artists_distinct(catalogue), paths["artists"], mode)
-    write_table(users_latest_play(events), paths["users"], mode)
-    write_table(time_lake(events), paths["time"], mode, ["year", "month"])
-    write_table(fact_lake(events, catalogue), paths["songplays"], mode, ["year", "month"])
+    writes = [
+        lambda: write_table(songs_distinct(catalogue), paths["songs"], mode, list(song_partitions),
+                            spread="hash"),
+        lambda: write_table(artists_distinct(catalogue), paths["artists"], mode),
+        lambda: write_table(users_latest_play(events), paths["users"], mode),
+        lambda: write_table(time_lake(events), paths["time"], mode, ["year", "month"]),
+        lambda: write_table(fact_lake(events, catalogue), paths["songplays"], mode,
+                            ["year", "month"]),
+    ]
+    if concurrent:
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for future in [pool.submit(w) for w in writes]:
+                future.result()
+    else:
+        for w in writes:
+            w()
     return paths
 
 
