@@ -269,6 +269,23 @@ def gap_sessions(events: DataFrame, gap_ms: int = 30 * 60 * 1000,
                  F.count_distinct("sessionId").alias("logged_sessions")))
 
 
+def churned_listeners(events: DataFrame, idle_days: int = 14) -> DataFrame:
+    """Listeners idle for more than ``idle_days`` at the end of the log, by their last level.
+
+    The end of the log is the latest play time.  Each listener's last play
+    (largest ts, sessionId, itemInSession) gives their level; ``churned``
+    counts those whose last play is more than ``idle_days`` before the end.
+    """
+    plays = song_plays(events).where(F.col("userId").isNotNull() & (F.col("userId") != ""))
+    last = plays.groupBy("userId").agg(F.max(F.struct(*EVENT_ORDER, "level")).alias("r"))
+    end_ts = plays.agg(F.max("ts")).first()[0]
+    idle = F.lit(end_ts) - F.col("r.ts") > F.lit(idle_days * 86_400_000)
+    return (last.groupBy(F.col("r.level").alias("level"))
+            .agg(F.count(F.lit(1)).alias("listeners"),
+                 F.count_if(idle).alias("churned"))
+            .withColumn("churn_rate", F.col("churned") / F.col("listeners")))
+
+
 def weekly_retention(events: DataFrame) -> DataFrame:
     """Listeners active in each week after the week they registered, per registration week.
 
@@ -301,6 +318,11 @@ def session_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     return gap_sessions(load_events(spark, input_dir))
 
 
+def listener_churn(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Listeners idle for more than 14 days at the end of the log, by last subscription level."""
+    return churned_listeners(load_events(spark, input_dir))
+
+
 def listener_retention(spark: SparkSession, input_dir: str) -> DataFrame:
     """Weekly retention of listeners by registration week."""
     return weekly_retention(load_events(spark, input_dir))
@@ -468,3 +490,14 @@ SELECT userId AS user_id, gap_session, make_timestamp(min(ts) * 1000) AS started
        make_timestamp(max(ts) * 1000) AS ended_at, count(*) AS plays,
        count(DISTINCT sessionId) AS logged_sessions
 FROM n GROUP BY userId, gap_session"""
+
+LISTENER_CHURN_SQL = """
+WITH plays AS (SELECT * FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL
+               AND userId <> ''),
+last AS (SELECT userId, ts, level FROM plays
+         QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC,
+                                    itemInSession DESC, level DESC) = 1),
+e AS (SELECT max(ts) AS end_ts FROM plays)
+SELECT level, count(*) AS listeners, CAST(count_if(end_ts - ts > 14 * 86400000) AS BIGINT) AS churned,
+       count_if(end_ts - ts > 14 * 86400000) / count(*) AS churn_rate
+FROM last, e GROUP BY level"""
