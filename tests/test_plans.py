@@ -20,7 +20,9 @@ def plan_text(df) -> str:
 
 PLANNED = [reports.top_songs, reports.top_artists, reports.top_users, reports.plays_by_day,
            reports.level_changes, reports.star_join_report, reports.session_summary,
-           reports.unmatched_play_titles, star.users_dim_latest_play, star.latest_event_rows,
+           reports.unmatched_play_titles, reports.listener_churn, reports.session_gaps,
+           reports.listener_retention, keyed.keyed_table_reconcile,
+           star.users_dim_latest_play, star.latest_event_rows,
            facts.play_match_keep_unmatched, facts.new_facts_only, keyed.csv_log_parse,
            keyed.union_log_sources, geo.places_within_wards, geo.wards_intersect_postal_codes,
            geo.reverse_geocode, geo.coordinate_extent, geo.ward_shapes_scan,
