@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.functions.keys import grid_key_from_milli, milli_degrees
 from tessera.operators.nearest import nearest
 from tessera.operators.spatial import locate
+from tessera.plans.star import artists_last_wins
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -129,10 +130,15 @@ def snap_to_lattice(lat_col, lon_col):
     return lat_m.cast("long"), lon_m.cast("long")
 
 
-def geocode(places: DataFrame, wards: DataFrame) -> DataFrame:
-    """Ward, municipality and province of each place's lattice cell (nulls when none)."""
-    lat_m, lon_m = snap_to_lattice(F.col("latitude"), F.col("longitude"))
-    snapped = places.select("geonameid", lat_m.alias("lat_m"), lon_m.alias("lon_m"))
+def geocode_points(points: DataFrame, id_cols: list[str], lat: str, lon: str,
+                   wards: DataFrame) -> DataFrame:
+    """Grid key and ward of each point's lattice cell (ward columns null when none).
+
+    Points are snapped to the lattice, the distinct snapped cells are located
+    (so a crowded cell is tested once), and the result joins back on the key.
+    """
+    lat_m, lon_m = snap_to_lattice(F.col(lat), F.col(lon))
+    snapped = points.select(*id_cols, lat_m.alias("lat_m"), lon_m.alias("lon_m"))
     on_lattice = ((F.col("lat_m") >= LATTICE_LAT[0]) & (F.col("lat_m") <= LATTICE_LAT[1])
                   & (F.col("lon_m") >= LATTICE_LON[0]) & (F.col("lon_m") <= LATTICE_LON[1]))
     cells = snapped.where(on_lattice).select("lat_m", "lon_m").distinct()
@@ -141,10 +147,15 @@ def geocode(places: DataFrame, wards: DataFrame) -> DataFrame:
         "province_name")
     keyed = snapped.withColumn("key", grid_key_from_milli("lat_m", "lon_m"))
     return (keyed.join(labelled, keyed.key == labelled["__key"], "left")
-            .select("geonameid", "key", "ward_id", "local_municipality", "province_code",
+            .select(*id_cols, "key", "ward_id", "local_municipality", "province_code",
                     "province_name"))
 
 
+def geocode(places: DataFrame, wards: DataFrame) -> DataFrame:
+    """Ward, municipality and province of each place's lattice cell (nulls when none)."""
+    return geocode_points(places, ["geonameid"], "latitude", "longitude", wards)
+
+
 def nearest_populated(postal: DataFrame, places: DataFrame) -> DataFrame:
     """Nearest place with feature class 'P' and population > 0 for every postal row."""
     pts = postal_points(postal)
@@ -263,6 +274,17 @@ def reverse_geocode(spark: SparkSession, input_dir: str) -> DataFrame:
     return geocode(read_table(spark, input_dir, "places"), _wards(spark, input_dir))
 
 
+def artist_home_wards(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Catalogue artists with coordinates (their last-file row) placed in wards via the lattice."""
+    artists = artists_last_wins(read_table(spark, input_dir, "song_records")).where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    located = geocode_points(artists, ["artist_id"], "latitude", "longitude",
+                             _wards(spark, input_dir))
+    return (artists.join(located, "artist_id")
+            .select("artist_id", "name", "latitude", "longitude", "key", "ward_id",
+                    "local_municipality", "province_name"))
+
+
 def nearest_place(spark: SparkSession, input_dir: str) -> DataFrame:
     """Nearest populated place of every postal row by great-circle distance."""
     return nearest_populated(read_table(spark, input_dir, "postal_codes"),
@@ -445,3 +467,25 @@ SELECT c.province_code, w.ProvinceName AS province_name, w.DistrictMunicipalityC
        CAST(sum(c.postal_rows) AS BIGINT) AS postal_rows
 FROM counts c JOIN wards w ON w.WardID = c.ward_id
 GROUP BY c.province_code, w.ProvinceName, w.DistrictMunicipalityCode"""
+
+ARTIST_HOME_WARDS_SQL = f"""WITH {_WARD_EDGES_CTE},
+artists AS (SELECT artist_id, artist_name AS name, artist_latitude AS latitude,
+                   artist_longitude AS longitude FROM song_records
+            QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY source_file DESC,
+                artist_name DESC, artist_location DESC, artist_latitude DESC,
+                artist_longitude DESC) = 1),
+located AS (SELECT * FROM artists WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+snapped AS (SELECT *, CAST(floor(round_even(latitude * 1000, 0) / 10) * 10 AS BIGINT) AS lat_m,
+                   CAST(floor(round_even(longitude * 1000, 0) / 10) * 10 AS BIGINT) AS lon_m
+            FROM located),
+pts AS (SELECT DISTINCT lat_m, lon_m, lon_m / 1000.0 AS px, lat_m / 1000.0 AS py FROM snapped
+        WHERE lat_m BETWEEN {LATTICE_LAT[0]} AND {LATTICE_LAT[1]}
+          AND lon_m BETWEEN {LATTICE_LON[0]} AND {LATTICE_LON[1]}),
+{_hits_cte('lat_m, lon_m')},
+inside AS (SELECT DISTINCT lat_m, lon_m, WardID FROM hits WHERE {_WITHIN})
+SELECT s.artist_id, s.name, s.latitude, s.longitude,
+       CAST(s.lat_m AS VARCHAR) || ';' || CAST(s.lon_m AS VARCHAR) AS key,
+       w.WardID AS ward_id, w.LocalMunicipalityName AS local_municipality,
+       w.ProvinceName AS province_name
+FROM snapped s LEFT JOIN inside i ON i.lat_m = s.lat_m AND i.lon_m = s.lon_m
+LEFT JOIN wards w ON w.WardID = i.WardID"""

@@ -59,6 +59,7 @@ CASES = [
     (geo.coordinate_extent, geo.COORDINATE_EXTENT_SQL),
     (geo.ward_shapes_scan, geo.WARD_SHAPES_SCAN_SQL),
     (geo.province_ward_rollup, geo.PROVINCE_WARD_ROLLUP_SQL),
+    (geo.artist_home_wards, geo.ARTIST_HOME_WARDS_SQL),
     (star.catalogue_duplicates, star.CATALOGUE_DUPLICATES_SQL),
     (jobs.star_hourly_reload, jobs.STAR_HOURLY_RELOAD_SQL),
     (jobs.time_dim_reload, jobs.TIME_DIM_RELOAD_SQL),
