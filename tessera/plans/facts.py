@@ -114,7 +114,7 @@ def song_artist_join(spark: SparkSession, input_dir: str) -> DataFrame:
     return song_artist_lookup(load_catalogue(spark, input_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _PLAYS = "(SELECT * FROM listen_events WHERE page = 'NextSong')"
 

@@ -306,7 +306,7 @@ def ward_shapes_scan(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # Independent formulation: each point is tested against every ward part whose
 # bounding box holds it, over all of that part's edges.
 

@@ -146,7 +146,7 @@ def lake_partitioned_write(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/songplays")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 KEYED_INSERT_IGNORE_SQL = """
 SELECT song_id, title, artist_id, year, duration FROM song_records

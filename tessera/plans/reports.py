@@ -378,7 +378,7 @@ def star_join_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return star_join(load_events(spark, input_dir), load_catalogue(spark, input_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _MATCHED = ("m AS (SELECT DISTINCT c.{id}, p.* FROM plays p JOIN song_records c "
             "ON p.artist = c.artist_name AND p.song = c.title)")

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL kept beside each job (standard SQL, DuckDB dialect)."""
+"""Shared fragments of the equivalent SQL kept beside each job (standard SQL, DuckDB dialect)."""
 
 # The log columns other than the delivering file; rows equal on these are replays.
 EVENT_COLUMNS = ("artist, auth, firstName, gender, itemInSession, lastName, length, level, "

@@ -316,7 +316,7 @@ def latest_event_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     return rows_at_group_max(load_events(spark, input_dir), "userId", "ts")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 SONG_PLAYS_FILTER_SQL = "SELECT * FROM listen_events WHERE page = 'NextSong'"
 

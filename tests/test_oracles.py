@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as that SQL run by DuckDB."""
+"""Every job with equivalent SQL gives the same rows as that SQL run by DuckDB."""
 
 import pytest
 
@@ -87,7 +87,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_equivalent_sql(spark, data_root, folder, job, sql):
     input_dir = f"{data_root}/{folder}"
     got = job(spark, input_dir).toPandas()
     expected = duck_for(input_dir).execute(sql).fetchdf()
@@ -96,7 +96,7 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", OPEN_ID_CASES, ids=[c[0].__name__ for c in OPEN_ID_CASES])
-def test_open_id_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_open_id_job_matches_equivalent_sql(spark, data_root, folder, job, sql):
     input_dir = f"{data_root}/{folder}"
     got = job(spark, input_dir).toPandas()
     assert got["songplay_id"].notna().all()
@@ -114,7 +114,7 @@ def test_nearest_place_matches_brute_force(spark, data_root, folder):
     assert_same_rows(got, expected, float_cols=("distance_km",))
 
 
-def test_location_grid_matches_reference_sql(spark, data_root):
+def test_location_grid_matches_equivalent_sql(spark, data_root):
     input_dir = f"{data_root}/sf0.001"
     got = geo.location_grid_build(spark, input_dir)
     expected = duck_for(input_dir).execute(geo.LOCATION_GRID_BUILD_SQL).fetchdf()
