@@ -67,3 +67,12 @@ def test_clustered_tables_are_bucketed(spark, data_root):
     assert "Bucket Columns" in desc and "song_id" in desc["Bucket Columns"]
     assert "Sort Columns" in desc and "start_time" in desc["Sort Columns"]
     assert fact.count() > 0
+
+
+def test_listener_windows_are_split_by_time_bucket(spark, data_root):
+    for job in (reports.level_changes, reports.session_gaps):
+        text = plan_text(job(spark, f"{data_root}/sf0.001"))
+        windows = [line for line in text.splitlines() if line.lstrip().startswith("Arguments:")
+                   and "windowspecdefinition(userId" in line]
+        assert windows, job.__name__
+        assert any("windowspecdefinition(userId#" in w and "bucket#" in w for w in windows)
