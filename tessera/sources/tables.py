@@ -20,9 +20,12 @@ def input_schema(name: str) -> str | None:
     return ", ".join(f"`{c}` {t}" for c, t in cols) if cols else None
 
 
+UTC_NAMES = {"UTC", "Etc/UTC", "Etc/UCT", "UCT", "GMT", "Etc/GMT", "Z", "+00:00"}
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC: every time part the jobs compute is a UTC part."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+    if spark.conf.get("spark.sql.session.timeZone") not in UTC_NAMES:
         log.warning("setting spark.sql.session.timeZone to UTC (was %s)",
                     spark.conf.get("spark.sql.session.timeZone"))
         spark.conf.set("spark.sql.session.timeZone", "UTC")
