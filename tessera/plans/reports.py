@@ -74,6 +74,24 @@ def top_artists_report(events: DataFrame, catalogue: DataFrame, k: int = TOP_K)
             .select("rank", "artist_id", "artist_name", "plays").orderBy("rank"))
 
 
+def weekly_top_songs(events: DataFrame, catalogue: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` most played catalogue songs of each ISO week (Monday start), ties by song id.
+
+    Distinct plays are counted per (week, artist, title) before meeting the
+    catalogue, so the ranking window of a week holds at most one row per song
+    id -- bounded by the catalogue, not by the number of plays.
+    """
+    plays = distinct_plays(events).withColumn(
+        "week", F.to_date(F.date_trunc("week", epoch_ms_to_timestamp("ts"))))
+    counts = plays.groupBy("week", "artist", "song").agg(F.count(F.lit(1)).alias("plays"))
+    keys = catalogue.select("artist_name", "title", "song_id").distinct()
+    per_song = (counts.join(keys, (counts.artist == keys.artist_name) & (counts.song == keys.title))
+                .groupBy("week", "song_id").agg(F.sum("plays").cast("long").alias("plays")))
+    rank = F.row_number().over(Window.partitionBy("week").orderBy(F.col("plays").desc(), "song_id"))
+    return (per_song.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
+            .select("week", "rank", "song_id", "plays"))
+
+
 def top_users_report(events: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` listeners by distinct plays, ties by user id."""
     plays = distinct_plays(events).where(F.col("userId").isNotNull() & (F.col("userId") != ""))
@@ -328,6 +346,11 @@ def listener_retention(spark: SparkSession, input_dir: str) -> DataFrame:
     return weekly_retention(load_events(spark, input_dir))
 
 
+def top_songs_by_week(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten most played catalogue songs of each week."""
+    return weekly_top_songs(load_events(spark, input_dir), load_catalogue(spark, input_dir))
+
+
 def session_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per listener session: plays, distinct songs, seconds listened, first and last play."""
     return session_summaries(load_events(spark, input_dir))
@@ -501,3 +524,11 @@ e AS (SELECT max(ts) AS end_ts FROM plays)
 SELECT level, count(*) AS listeners, CAST(count_if(end_ts - ts > 14 * 86400000) AS BIGINT) AS churned,
        count_if(end_ts - ts > 14 * 86400000) / count(*) AS churn_rate
 FROM last, e GROUP BY level"""
+
+TOP_SONGS_BY_WEEK_SQL = f"""
+WITH {PLAYS_CTE}, {_MATCHED.format(id='song_id')},
+counts AS (SELECT CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week, song_id,
+                  count(*) AS plays FROM m GROUP BY 1, 2)
+SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY plays DESC, song_id) AS INT) AS rank,
+       song_id, plays
+FROM counts QUALIFY rank <= 10"""
