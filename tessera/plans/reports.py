@@ -15,6 +15,7 @@ from tessera.functions.calendar import (CALENDAR_PARTS, calendar_part, epoch_ms_
                                        utc_day, weekday_sunday0)
 from tessera.operators.keys import first_per_key, last_per_key
 from tessera.operators.matching import distinct_plays, play_counts_by_text, song_plays
+from tessera.plans.geo import ARTIST_HOME_WARDS_SQL, artist_home_wards
 from tessera.plans.sqltext import EVENT_COLUMNS, PLAYS_CTE
 from tessera.plans.star import EVENT_ORDER, load_catalogue, load_events
 
@@ -92,6 +93,22 @@ def weekly_top_songs(events: DataFrame, catalogue: DataFrame, k: int = TOP_K) ->
             .select("week", "rank", "song_id", "plays"))
 
 
+def province_top_artists(counts: DataFrame, homes: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Top ``k`` artists of each home province by plays, ties by artist id.
+
+    ``counts`` holds (artist_id, plays) and ``homes`` (artist_id, province_name);
+    an artist on a shared ward edge may have two provinces and ranks in each.
+    Both sides are bounded by the catalogue, and the ranking window of a
+    province holds at most one row per artist.
+    """
+    provinces = (homes.where(F.col("province_name").isNotNull())
+                 .select("artist_id", "province_name").distinct())
+    rank = F.row_number().over(Window.partitionBy("province_name")
+                               .orderBy(F.col("plays").desc(), "artist_id"))
+    return (provinces.join(counts, "artist_id").withColumn("rank", rank.cast("int"))
+            .where(F.col("rank") <= k).select("province_name", "rank", "artist_id", "plays"))
+
+
 def top_users_report(events: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` listeners by distinct plays, ties by user id."""
     plays = distinct_plays(events).where(F.col("userId").isNotNull() & (F.col("userId") != ""))
@@ -371,6 +388,13 @@ def top_artists(spark: SparkSession, input_dir: str) -> DataFrame:
     return top_artists_report(load_events(spark, input_dir), load_catalogue(spark, input_dir))
 
 
+def top_artists_by_province(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten most played artists of each province their home ward lies in."""
+    counts = plays_per_catalogue_id(load_events(spark, input_dir), load_catalogue(spark, input_dir),
+                                    "artist_id")
+    return province_top_artists(counts, artist_home_wards(spark, input_dir))
+
+
 def top_users(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ten most active listeners."""
     return top_users_report(load_events(spark, input_dir))
@@ -424,6 +448,17 @@ SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist_id) AS INT) AS rank,
        artist_name, plays
 FROM counts JOIN names USING (artist_id) ORDER BY rank LIMIT 10"""
 
+TOP_ARTISTS_BY_PROVINCE_SQL = f"""
+WITH {PLAYS_CTE}, {_MATCHED.format(id='artist_id')},
+counts AS (SELECT artist_id, count(*) AS plays FROM m GROUP BY artist_id),
+homes AS (SELECT DISTINCT artist_id, province_name FROM ({ARTIST_HOME_WARDS_SQL}) h
+          WHERE province_name IS NOT NULL)
+SELECT province_name,
+       CAST(row_number() OVER (PARTITION BY province_name ORDER BY plays DESC, artist_id) AS INT)
+           AS rank, artist_id, plays
+FROM homes JOIN counts USING (artist_id)
+QUALIFY rank <= 10"""
+
 TOP_USERS_SQL = f"""
 WITH {PLAYS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, userId) AS INT) AS rank,

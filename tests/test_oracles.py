@@ -19,6 +19,7 @@ CASES = [
     (reports.session_gaps, reports.SESSION_GAPS_SQL),
     (reports.listener_churn, reports.LISTENER_CHURN_SQL),
     (reports.top_songs_by_week, reports.TOP_SONGS_BY_WEEK_SQL),
+    (reports.top_artists_by_province, reports.TOP_ARTISTS_BY_PROVINCE_SQL),
     (star.song_plays_filter, star.SONG_PLAYS_FILTER_SQL),
     (star.songs_dim_lake, star.SONGS_DIM_LAKE_SQL),
     (star.songs_dim_first_wins, star.SONGS_DIM_FIRST_WINS_SQL),

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from tessera.plans.reports import (daily_listeners_estimate, gap_sessions, level_changes_report,
-                                   plays_by_day)
+                                   plays_by_day, province_top_artists)
 
 
 def test_level_changes_across_time_buckets_match_a_plain_scan(spark):
@@ -81,3 +81,24 @@ def test_gap_sessions_across_many_buckets_match_a_plain_scan(spark):
             expected.append((user, n, len(sess), len({p[2] for p in sess})))
     assert got == sorted(expected)
     assert len(got) > 20
+
+
+def test_province_top_artists_match_a_plain_ranking(spark):
+    rng = random.Random(5)
+    # One crowded province with many tied counts, a small one, an artist on a
+    # shared edge (two provinces), an artist with no province and one with no plays.
+    homes = [(f"A{i:03d}", "Big") for i in range(40)] + [("B1", "Small"), ("B2", "Small")]
+    homes += [("A007", "Small"), ("N1", None), ("Z9", "Small"), ("A001", "Big")]
+    counts = [(f"A{i:03d}", rng.choice([3, 5, 5, 9])) for i in range(40)]
+    counts += [("B1", 1), ("B2", 7), ("N1", 100)]
+    got = province_top_artists(
+        spark.createDataFrame(counts, "artist_id string, plays long"),
+        spark.createDataFrame(homes, "artist_id string, province_name string")).collect()
+
+    plays = dict(counts)
+    expected = []
+    for province in ("Big", "Small"):
+        ids = sorted({a for a, p in homes if p == province and a in plays},
+                     key=lambda a: (-plays[a], a))[:10]
+        expected += [(province, rank, a, plays[a]) for rank, a in enumerate(ids, start=1)]
+    assert sorted(tuple(r) for r in got) == sorted(expected)
