@@ -36,25 +36,25 @@ def simhash(documents: DataFrame, text_col: str = "text", shingle: int = 3) -> D
 
     Terms are runs of ``shingle`` lower-cased words (shorter at the end of a text).  Equal
     texts get equal fingerprints; a null or blank text has no terms and gets all zeros.  One row
-    per input row, repeated rows included, with all other columns kept; their names must not
-    be ``print0`` or ``print1``, which are replaced.
+    per input row, repeated rows included.  All other columns are kept; they travel with every term,
+    so keep them few and short.  A column called ``print0`` or ``print1`` is replaced.
     """
     keep = [c for c in documents.columns if c not in (text_col, "print0", "print1")]
     words = F.split(F.trim(F.lower(F.coalesce(F.col(text_col), F.lit("")))), r"\s+")
     terms = (documents.select(F.monotonically_increasing_id().alias("__row"),
-                              F.struct(F.lit(0).alias("_"), *keep).alias("__kept"), words.alias("__words"))
-             .select("__row", "__kept", F.explode(F.arrays_zip(
+                              *keep, words.alias("__words"))
+             .select("__row", *keep, F.explode(F.arrays_zip(
                  *[F.slice("__words", k + 1, F.size("__words")).alias(f"w{k}") for k in range(shingle)]))
                  .alias("t")))
     said = F.col("t.w0") != ""
-    hashes = terms.select("__row", "__kept", said.cast("long").alias("__said"), *[
+    hashes = terms.select("__row", *keep, said.cast("long").alias("__said"), *[
         F.when(said, F.xxhash64(F.lit(seed), *[F.col(f"t.w{k}") for k in range(shingle)]))
         .otherwise(0).alias(f"h{seed}") for seed in range(WORDS_OF_64)])
     votes = [F.sum(F.shiftrightunsigned(f"h{seed}", i).bitwiseAND(F.lit(PAIR))).alias(f"v{seed}_{i}")
              for seed in range(WORDS_OF_64) for i in range(32)]
-    return (hashes.groupBy("__row").agg(F.first("__kept").alias("__kept"), F.sum("__said").alias("votes"), *votes)
-            .select(*[F.col("__kept").getField(c).alias(c) for c in keep],
-                    _signs(0).alias("print0"), _signs(1).alias("print1")))
+    # Kept columns are part of the key: then all sums are fixed-width and rows are hashed, not sorted.
+    return (hashes.groupBy("__row", *keep).agg(F.sum("__said").alias("votes"), *votes)
+            .select(*keep, _signs(0).alias("print0"), _signs(1).alias("print1")))
 
 
 def as_hex(first: str = "print0", second: str = "print1") -> Column:
