@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from tessera.sources.tables import read_table
 #: Id that ends every document.
 END_ID = 2
 #: Different words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 1_500_000
 #: Pieces into which the pieces of one length are dealt for ranking.
 CELLS = 32
 
@@ -38,28 +39,44 @@ class WordIds:
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # The same vocabulary without the cleaning that bare lower-case words don't need.
+        self.bare = Tokenizer.from_str(tokenizer_json)
+        self.bare.normalizer = None
+        self.bare.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {"": b""}
 
     def _one(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words.  Most are a Latin word in some case with a full stop or comma behind it, which
+        gets a token of its own, so it is enough to encode the bare lower-case word once."""
+        parts = {}
+        for w in words:
+            bare = w[:-1] if w[-1] in ".," else w
+            low = bare.lower()
+            if low.isalpha() and max(low) < "\u0180":
+                parts[w] = (low, w[len(bare):])
+        self._encode({x for pair in parts.values() for x in pair if x not in self.known}, self.bare)
+        known = self.known
+        known.update((w, known[low] + known[stop]) for w, (low, stop) in parts.items())
+        self._encode(words - parts.keys(), self.tokenizer)
+
+    def _encode(self, words: set[str], tokenizer) -> None:
         plain = [w for w in words if self.MARK not in w] if len(self.mark) == 1 else []
         for i in range(0, len(plain), 2000):
             some = plain[i:i + 2000]
-            text = f" {self.MARK} ".join(some)
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            ids = np.array(tokenizer.encode(f" {self.MARK} ".join(some), add_special_tokens=False).ids, "<u4")
             cuts = np.flatnonzero(ids == self.mark[0])
             if len(cuts) != len(some) - 1:  # a word holds the marker's id in another spelling
                 continue
-            data, starts, ends = ids.tobytes(), [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
-            self.known.update((w, data[4 * a:4 * b]) for w, a, b in zip(some, starts, ends))
-        for w in words:
-            if w not in self.known:
-                self.known[w] = self._one(w)
+            data, starts, ends = ids.tobytes(), [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), 4 * len(ids)]
+            self.known.update((w, data[a:b]) for w, a, b in zip(some, starts, ends))
+        self.known.update((w, self._one(w)) for w in words if w not in self.known)
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
@@ -69,10 +86,16 @@ class WordIds:
             if new:
                 if len(self.known) > REMEMBERED:
                     self.known, new = {"": b""}, set(words) - {""}
-                self._learn(list(new))
+                self._learn(new)
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """One memory for all tasks that a worker process runs."""
+    return WordIds(tokenizer_json)
+
+
 def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of each document's ids: ``id_col, start, length, ids_crc32, doc_tokens``.
@@ -84,7 +107,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int =
         vocabulary = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def pieces(batches):
-        encode = WordIds(vocabulary.value)
+        encode = word_ids(vocabulary.value)
         for batch in batches:
             rows = []
             for key, ids in zip(batch["id"], encode([t or "" for t in batch["text"]])):
@@ -169,7 +192,7 @@ def cutting_plan(counts: dict[int, int], room: int, gap: float = 3e-3,
     return [({int(sizes[k]): int(p[k]) for k in np.flatnonzero(p)}, int(t)) for p, t in plan]
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, unit: int = 8, id_col: str = "doc_id") -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 4096, unit: int = 16, id_col: str = "doc_id") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     Lengths are planned in steps of ``unit`` tokens.  Offsets run without gaps from 0 in each sequence.
