@@ -26,7 +26,7 @@ from tessera.operators.matching import distinct_plays, match_by_name, song_plays
 from tessera.operators.loads import write_table
 from tessera.plans.sqltext import EVENT_COLUMNS
 from tessera.session import scratch_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_version
 
 EVENT_ORDER = ["ts", "sessionId", "itemInSession"]
 SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
@@ -196,12 +196,12 @@ def lake_tables(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
-_lakes: dict[tuple[int, str], dict[str, str]] = {}
+_lakes: dict[tuple, dict[str, str]] = {}
 
 
 def built_lake_tables(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
-    """The lake tables of ``input_dir``, built once per session and reused by later checks."""
-    token = (id(spark), input_dir)
+    """The lake tables of ``input_dir``, reused by later checks until an input file changes."""
+    token = (id(spark), input_dir, table_version(spark, input_dir, "listen_events", "song_records"))
     if token not in _lakes:
         _lakes[token] = build_lake(load_events(spark, input_dir), load_catalogue(spark, input_dir),
                                    scratch_path(spark, "star-lake"))
@@ -212,7 +212,9 @@ def built_lake_tables(spark: SparkSession, input_dir: str) -> dict[str, DataFram
 
 def star_lake_build(spark: SparkSession, input_dir: str) -> DataFrame:
     """Full rebuild of the star schema as Parquet; returns the song-play fact read back."""
-    return lake_tables(spark, input_dir)["songplays"]
+    paths = build_lake(load_events(spark, input_dir), load_catalogue(spark, input_dir),
+                       scratch_path(spark, "star-lake"))
+    return spark.read.parquet(paths["songplays"])
 
 
 def song_plays_filter(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.schemas import INPUT_COLUMNS
 
@@ -44,6 +44,14 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, input_dir: str, *names: str) -> tuple:
+    """Changes whenever a file of the named tables is added, removed or rewritten."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([f"{input_dir.rstrip('/')}/{name}.parquet" for name in names])
+             .select(F.xxhash64("path", "modificationTime", "length").alias("file")))
+    return tuple(files.agg(F.count("file"), F.sum(F.col("file") % (1 << 40))).first())
+
+
 def register_views(spark: SparkSession, input_dir: str, names=None) -> None:
     """Register input tables as temporary views under their own names."""
     for name in names or INPUT_TABLES:
