@@ -16,7 +16,7 @@ from tessera.functions.calendar import (CALENDAR_PARTS, calendar_part, epoch_ms_
 from tessera.operators.keys import first_per_key, last_per_key
 from tessera.operators.matching import distinct_plays, play_counts_by_text, song_plays
 from tessera.plans.geo import ARTIST_HOME_WARDS_SQL, artist_home_wards
-from tessera.plans.sqltext import EVENT_COLUMNS, PLAYS_CTE
+from tessera.plans.sqltext import PLAYS_CTE
 from tessera.plans.star import EVENT_ORDER, load_catalogue, load_events
 
 TOP_K = 10

@@ -189,13 +189,6 @@ def build_lake(events: DataFrame, catalogue: DataFrame, output: str, replace: bo
     return paths
 
 
-def lake_tables(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
-    """Build the lake under a fresh scratch folder and return its five tables read back."""
-    paths = build_lake(load_events(spark, input_dir), load_catalogue(spark, input_dir),
-                       scratch_path(spark, "star-lake"))
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
-
-
 _lakes: dict[tuple, dict[str, str]] = {}
 
 
