@@ -60,15 +60,27 @@ def running_total(df: DataFrame, keys: Sequence[str], cell: str, order: Sequence
             .drop("__cell_start"))
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Connected components of ``links(a, b)`` as ``(node, component)``.
 
+    ``known`` holds stored components of earlier links.  The new links then only join those components to
+    each other or to new nodes, so the earlier links are not followed again.
+
     ``component`` is the smallest node reachable.  Nodes without links are absent.
     Alternates two rewrites of the link table until it no longer changes: every node's larger
     neighbours, then its smaller ones, are re-linked to the smallest node it sees.  The table
     never grows, each pass is a distributed join and aggregation, and only two totals
     per pass reach the driver.
     """
+    if known is not None:
+        for end in ("a", "b"):
+            links = links.join(known.toDF(end, "__known"), end, "left").withColumn(
+                end, F.coalesce("__known", end)).drop("__known")
+        joined = stored(components(links), "joined")
+        moved = known.join(joined.toDF("component", "__joined"), "component", "left").select(
+            "node", F.coalesce("__joined", "component").alias("component"))
+        return moved.union(joined).distinct()
+
     def pairs(df):
         return df.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                          F.least("a", "b").alias("b")).distinct()
@@ -78,7 +90,7 @@ def components(links: DataFrame) -> DataFrame:
 
     now = stored(pairs(links), "links")
     before, seen = None, mark(now)
-    while seen != before:
+    while seen[0] and seen != before:
         both = now.union(now.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"),
