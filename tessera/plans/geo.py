@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.keys import grid_key_from_milli, milli_degrees
+from tessera.operators.matching import distinct_plays
 from tessera.operators.nearest import nearest
 from tessera.operators.spatial import locate
 from tessera.plans.star import artists_last_wins
@@ -51,6 +52,13 @@ def milli_range(first: float, last: float, step: float) -> tuple[int, int, int]:
     return round(first * 1000), round(last * 1000), round(step * 1000)
 
 
+def lattice_at(accuracy_m) -> dict[str, tuple[int, int, int]]:
+    """The two lattice axes at an accuracy in metres; both stay inside the default lattice."""
+    step = round(grid_step_degrees(accuracy_m) * 1000)
+    return {name: (first, last - (last - first) % step, step)
+            for name, (first, last, _) in {"lat": LATTICE_LAT, "lon": LATTICE_LON}.items()}
+
+
 def lattice(spark: SparkSession, lat=LATTICE_LAT, lon=LATTICE_LON,
             partitions: int | None = None) -> DataFrame:
     """Every lattice point as integer milli-degrees ``lat_m``, ``lon_m`` (no float drift)."""
@@ -82,9 +90,9 @@ def label_lattice(points: DataFrame, wards: DataFrame) -> DataFrame:
 
 
 def build_location_grid(spark: SparkSession, wards: DataFrame, table_path: str,
-                        export_path: str | None = None) -> DataFrame:
+                        export_path: str | None = None, accuracy_m: float = 100) -> DataFrame:
     """Write the labelled lattice as Parquet (and optionally as gzip JSON records)."""
-    grid = label_lattice(lattice(spark), wards)
+    grid = label_lattice(lattice(spark, **lattice_at(accuracy_m)), wards)
     grid.write.mode("errorifexists").parquet(table_path)
     table = spark.read.parquet(table_path)
     if export_path:
@@ -222,6 +230,22 @@ def location_grid_build(spark: SparkSession, input_dir: str) -> DataFrame:
     return grid
 
 
+def location_grid_at_accuracy(spark: SparkSession, input_dir: str, accuracy_m: float = 1000) -> DataFrame:
+    """A smaller location grid, for lookups that need no better accuracy than ``accuracy_m`` metres."""
+    return build_location_grid(spark, _wards(spark, input_dir),
+                               f"{scratch_path(spark, 'location-grid')}/table", accuracy_m=accuracy_m)
+
+
+def plays_by_province(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distinct song plays per province of the listener's location; unknown places count together."""
+    plays = distinct_plays(read_table(spark, input_dir, "listen_events")).groupBy("location").count()
+    points = read_table(spark, input_dir, "listener_locations").distinct().where("latitude + longitude is not null")
+    homes = (geocode_points(points, ["location"], "latitude", "longitude", _wards(spark, input_dir))
+             .where("ward_id is not null").select("location", "province_code", "province_name").distinct())
+    return (plays.join(homes, "location", "left").groupBy("province_code", "province_name")
+            .agg(F.sum("count").alias("plays")))
+
+
 def places_within_wards(spark: SparkSession, input_dir: str) -> DataFrame:
     """Places paired with every ward strictly containing them."""
     return places_in_wards(read_table(spark, input_dir, "places"), _wards(spark, input_dir),
@@ -405,9 +429,20 @@ SELECT s.geonameid, CAST(s.lat_m AS VARCHAR) || ';' || CAST(s.lon_m AS VARCHAR)
 FROM snapped s LEFT JOIN inside i ON i.lat_m = s.lat_m AND i.lon_m = s.lon_m
 LEFT JOIN wards w ON w.WardID = i.WardID"""
 
-LOCATION_GRID_BUILD_SQL = f"""WITH {_WARD_EDGES_CTE},
-lat AS (SELECT unnest(range({LATTICE_LAT[0]}, {LATTICE_LAT[1]} + 1, {LATTICE_LAT[2]})) AS lat_m),
-lon AS (SELECT unnest(range({LATTICE_LON[0]}, {LATTICE_LON[1]} + 1, {LATTICE_LON[2]})) AS lon_m),
+PLAYS_BY_PROVINCE_SQL = f"""
+WITH points AS (SELECT DISTINCT * FROM listener_locations),
+located AS ({REVERSE_GEOCODE_SQL.replace("geonameid", "location").replace("FROM places", "FROM points")}),
+homes AS (SELECT DISTINCT location, province_code, province_name FROM located WHERE ward_id IS NOT NULL),
+plays AS (SELECT DISTINCT * EXCLUDE (source_file) FROM listen_events WHERE page = 'NextSong')
+SELECT h.province_code, h.province_name, count(*) AS plays
+FROM plays p LEFT JOIN homes h ON h.location = p.location GROUP BY ALL"""
+
+
+def _grid_sql(step: int) -> str:
+    """The labelled lattice with a step in thousandths of a degree."""
+    return f"""WITH {_WARD_EDGES_CTE},
+lat AS (SELECT unnest(range({LATTICE_LAT[0]}, {LATTICE_LAT[1]} + 1, {step})) AS lat_m),
+lon AS (SELECT unnest(range({LATTICE_LON[0]}, {LATTICE_LON[1]} + 1, {step})) AS lon_m),
 pts AS (SELECT lat_m, lon_m, lon_m / 1000.0 AS px, lat_m / 1000.0 AS py FROM lat, lon),
 {_hits_cte('lat_m, lon_m')},
 inside AS (SELECT DISTINCT lat_m, lon_m, WardID FROM hits WHERE {_WITHIN})
@@ -420,6 +455,10 @@ SELECT CAST(i.lat_m AS VARCHAR) || ';' || CAST(i.lon_m AS VARCHAR) AS key,
        w.ProvinceCode AS province_code
 FROM inside i JOIN wards w ON w.WardID = i.WardID"""
 
+
+LOCATION_GRID_BUILD_SQL = _grid_sql(10)
+LOCATION_GRID_AT_ACCURACY_SQL = _grid_sql(100)
+
 COORDINATE_EXTENT_SQL = """
 SELECT 'places' AS table_name, min(latitude) AS min_latitude, max(latitude) AS max_latitude,
        min(longitude) AS min_longitude, max(longitude) AS max_longitude FROM places

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators.keys import first_per_key, insert_ignore, last_per_key, upsert
-from tessera.operators.loads import check_load_request, load_into, write_table
+from tessera.operators.loads import check_load_request, insert_columns, load_into, write_table
 from tessera.operators.matching import song_plays
 from tessera.plans.facts import CATALOGUE_CUTOFF_FILE
+from tessera.plans.keyed import PARSED_CTE, cleaned_source
 from tessera.plans.star import (SONG_COLUMNS, artist_rows, artists_distinct, fact_lake,
                                 load_catalogue, load_events, songs_distinct, time_lake,
                                 users_latest_play)
@@ -96,6 +97,16 @@ def tables_reset(spark: SparkSession, input_dir: str) -> DataFrame:
     return out
 
 
+def table_insert_columns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Insert the played titles of the cleaned CSV log, without listener names, into an empty table."""
+    reset_tables(spark, "music_inserts", scratch_path(spark, "inserts"), {
+        "heard": "sessionId BIGINT, userId BIGINT, itemInSession INT, artist STRING, song STRING, "
+                 "firstName STRING, lastName STRING"})
+    insert_columns(cleaned_source(spark, input_dir), "music_inserts.heard",
+                   ["song", "artist", "itemInSession", "sessionId", "userId"])
+    return spark.table("music_inserts.heard")
+
+
 # Distribution and sort keys of each star table: joins on the distribution key
 # need no shuffle; sorted files let range filters skip row groups.
 CLUSTERING = {
@@ -159,6 +170,10 @@ SELECT artist_id, artist_name AS name, artist_location AS location,
 QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY source_file DESC,
     artist_name DESC, artist_location DESC, artist_latitude DESC, artist_longitude DESC) = 1"""
 
+TABLE_INSERT_COLUMNS_SQL = f"""WITH {PARSED_CTE}
+SELECT sessionId, userId, itemInSession, artist, song, CAST(NULL AS VARCHAR) AS firstName,
+       CAST(NULL AS VARCHAR) AS lastName FROM clean"""
+
 LOAD_MODE_APPLY_SQL = """
 SELECT ts, userId, sessionId, itemInSession FROM listen_events WHERE page = 'NextSong'
 UNION ALL

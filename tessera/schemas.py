@@ -129,6 +129,7 @@ INPUT_COLUMNS = {
     "places": [(f.name, f.dataType.simpleString()) for f in PLACES.fields],
     "feature_codes": [(f.name, f.dataType.simpleString()) for f in FEATURE_CODES.fields],
     "postal_codes": [(f.name, f.dataType.simpleString()) for f in POSTAL_CODES.fields],
+    "listener_locations": [("location", "string"), ("latitude", "double"), ("longitude", "double")],
     "wards": [("WardID", "string"), ("WardNumber", "int"), ("Shape_Length", "double"),
               ("Shape_Area", "double"), ("LocalMunicipalityName", "string"),
               ("DistrictMunicipalityCode", "string"), ("DistrictMunicipalityName", "string"),

@@ -14,10 +14,27 @@ All readers take declared types; values that do not fit a type become null
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from tessera.sources.lines import relative_path
+from tessera.session import scratch_path
+from tessera.sources.lines import read_numbered_lines, relative_path
+
+
+@dataclass
+class Staged:
+    """A staging table and the input it rejected, with the file of each rejected record."""
+    rows: DataFrame
+    quarantine: DataFrame
+
+
+def _filled(raw: DataFrame, bad: Column, columns: Sequence[Column], rejected: Sequence[str]) -> Staged:
+    """Split parsed records into the staging table and its quarantine, both new and empty before."""
+    spark, path = raw.sparkSession, scratch_path(raw.sparkSession, "staging")
+    raw.where(~bad).select(*columns).write.parquet(f"{path}/rows")
+    raw.where(bad).select(*rejected).write.parquet(f"{path}/quarantine")
+    return Staged(spark.read.parquet(f"{path}/rows"), spark.read.parquet(f"{path}/quarantine"))
 
 
 def conform_types(df: DataFrame, types: dict[str, str], lenient: bool = True) -> DataFrame:
@@ -40,34 +57,43 @@ def conform_types(df: DataFrame, types: dict[str, str], lenient: bool = True) ->
 
 
 def stage_json_paths(spark: SparkSession, path: str, json_paths: Sequence[str],
-                     columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """JSON lines through an ordered path list: ``json_paths[i]`` fills ``columns[i]``."""
+                     columns: Sequence[tuple[str, str]]) -> Staged:
+    """JSON lines through an ordered path list: ``json_paths[i]`` fills ``columns[i]``.
+
+    Lines that are not JSON are quarantined with their file and line number."""
     if len(json_paths) != len(columns):
         raise ValueError(f"{len(json_paths)} JSON paths for {len(columns)} columns")
-    raw = spark.read.text(path).select(F.try_parse_json(F.col("value")).alias("v"))
-    return raw.where(F.col("v").isNotNull()).select(*[
-        F.try_variant_get(F.col("v"), p, t).alias(name)
-        for p, (name, t) in zip(json_paths, columns)])
+    raw = read_numbered_lines(spark, path).select("*", F.try_parse_json("line").alias("v"))
+    return _filled(raw, F.col("v").isNull(), [F.try_variant_get("v", p, t).alias(name)
+                                             for p, (name, t) in zip(json_paths, columns)],
+                   ["file_name", "line_number", "line"])
 
 
-def stage_json_auto(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
+def stage_json_auto(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]]) -> Staged:
     """JSON lines matched to columns by field name (missing fields are null)."""
     return stage_json_paths(spark, path, [f"$.{name}" for name, _ in columns], columns)
 
 
-def stage_delimited(spark: SparkSession, path: str, schema: T.StructType | str,
-                    delimiter: str = ",", ignore_header: int = 1) -> DataFrame:
-    """Delimited text read by position with a declared schema.
+def stage_delimited(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]],
+                    delimiter: str = ",", ignore_header: int = 1) -> Staged:
+    """Delimited text read by position; empty fields are null.
 
-    ``ignore_header`` may be 0 or 1 (the header line of each file is skipped).
+    ``ignore_header`` may be 0 or 1 (the header line of each file is skipped).  Quoted fields may hold line
+    breaks, so one task reads each file.  Records with another number of fields are quarantined with their
+    file, their text and the fields read.
     """
     if ignore_header not in (0, 1):
         raise ValueError("ignore_header must be 0 or 1")
-    return (spark.read.schema(schema).option("sep", delimiter)
-            .option("header", "true" if ignore_header else "false")
-            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .csv(path))
+    text = ", ".join(f"`{name}` string" for name, _ in columns)
+    raw = (spark.read.schema(f"{text}, record string").option("columnNameOfCorruptRecord", "record")
+           .option("sep", delimiter).option("header", "true" if ignore_header else "false")
+           .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", "true")
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+           .option("columnPruning", "false").option("recursiveFileLookup", "true").csv(path)
+           .select("*", relative_path(F.col("_metadata.file_path"), path).alias("file_name")))
+    return _filled(raw, F.col("record").isNotNull(), [F.nullif(name, F.lit("")).try_cast(t).alias(name)
+                                                       for name, t in columns],
+                   ["file_name", "record", *(name for name, _ in columns)])
 
 
 def read_csv_with_source(spark: SparkSession, root: str, schema: T.StructType | str,

@@ -25,7 +25,7 @@ def data_root():
 def duck_for(input_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in INPUT_TABLES:
+    for name in [*INPUT_TABLES, "listener_locations"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{input_dir}/{name}.parquet'")
     return con
 

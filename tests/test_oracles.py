@@ -53,6 +53,10 @@ CASES = [
     (keyed.keyed_table_reconcile, keyed.KEYED_TABLE_RECONCILE_SQL),
     (keyed.csv_export_roundtrip, keyed.CSV_EXPORT_ROUNDTRIP_SQL),
     (keyed.union_log_sources, keyed.UNION_LOG_SOURCES_SQL),
+    (keyed.quarantined_csv_lines, keyed.QUARANTINED_CSV_LINES_SQL),
+    (loads.table_insert_columns, loads.TABLE_INSERT_COLUMNS_SQL),
+    (geo.location_grid_at_accuracy, geo.LOCATION_GRID_AT_ACCURACY_SQL),
+    (geo.plays_by_province, geo.PLAYS_BY_PROVINCE_SQL),
     (geo.places_within_wards, geo.PLACES_WITHIN_WARDS_SQL),
     (geo.wards_intersect_places, geo.WARDS_INTERSECT_PLACES_SQL),
     (geo.wards_intersect_postal_codes, geo.WARDS_INTERSECT_POSTAL_CODES_SQL),

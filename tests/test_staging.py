@@ -16,9 +16,11 @@ def test_json_paths_fill_columns_in_order(spark, tmp_path):
         {"song_id": "S2", "duration": "7", "year": 2001}]) + "\nnot json\n", encoding="utf-8")
     cols = [("id", "string"), ("length", "double"), ("year", "int")]
     got = sorted(map(tuple, stage_json_paths(spark, str(path), ["$.song_id", "$.duration", "$.year"],
-                                             cols).collect()))
+                                             cols).rows.collect()))
     assert got == [("S1", 12.5, 1999), ("S2", 7.0, 2001)]
-    auto = stage_json_auto(spark, str(path), [("song_id", "string"), ("missing", "int")]).collect()
+    auto = stage_json_auto(spark, str(path), [("song_id", "string"), ("missing", "int")])
+    assert [(r["line_number"], r["line"]) for r in auto.quarantine.collect()] == [(3, "not json")]
+    auto = auto.rows.collect()
     assert sorted((r["song_id"], r["missing"]) for r in auto) == [("S1", None), ("S2", None)]
     with pytest.raises(ValueError):
         stage_json_paths(spark, str(path), ["$.a"], cols)
@@ -26,9 +28,11 @@ def test_json_paths_fill_columns_in_order(spark, tmp_path):
 
 def test_delimited_staging_and_csv_with_source(spark, tmp_path):
     (tmp_path / "a").mkdir()
-    (tmp_path / "a" / "x.csv").write_text('id|name\n1|"A|B"\n2| spaced \n', encoding="utf-8")
-    rows = stage_delimited(spark, str(tmp_path / "a" / "x.csv"), "id INT, name STRING", "|").collect()
-    assert [(r["id"], r["name"]) for r in rows] == [(1, "A|B"), (2, " spaced ")]
+    (tmp_path / "a" / "x.csv").write_text('id|name\n1|"A|B\nC"\n2| spaced \n3\n4|""\n5|x|y\n', encoding="utf-8")
+    staged = stage_delimited(spark, str(tmp_path / "a"), [("id", "int"), ("name", "string")], "|")
+    assert sorted((r["id"], r["name"]) for r in staged.rows.collect()) == [(1, "A|B\nC"), (2, " spaced "), (4, None)]
+    assert sorted((r["file_name"], r["record"].strip()) for r in staged.quarantine.collect()) == [
+        ("x.csv", "3"), ("x.csv", "5|x|y")]
     (tmp_path / "b").mkdir()
     (tmp_path / "b" / "d1.csv").write_text('k,v\n1,"x, ""y"""\n', encoding="utf-8")
     (tmp_path / "b" / "skip.txt").write_text("k,v\n9,9\n", encoding="utf-8")
@@ -59,8 +63,12 @@ def test_insert_chosen_columns(spark, tmp_path):
     df = spark.createDataFrame([(5, "k", "drop")], "n int, id string, other string")
     insert_columns(df, "ins_test.t", ["id", "n"])
     assert [tuple(r) for r in spark.table("ins_test.t").collect()] == [("k", 5)]
-    with pytest.raises(ValueError):
-        insert_columns(df, "", ["id"])
+    insert_columns(df, "ins_test.t", ["n"])
+    assert sorted(r["n"] for r in spark.table("ins_test.t").where("id is null").collect()) == [5]
+    for table, columns in [("", ["id"]), ("ins_test.none", ["id"]), ("ins_test.t", ["id", "other"])]:
+        with pytest.raises(ValueError):
+            insert_columns(df, table, columns)
+    assert spark.table("ins_test.t").count() == 2
 
 
 def test_grid_step_and_lattice_size(spark):
