@@ -1,58 +1,94 @@
 """Interleave sources in proportion to target weights by proportionate-fair scheduling.
 
-Every source's documents are cut into blocks of equal size.  With weight ``w`` the k-th
-block of a source may not be placed before slot ``k / w`` and must be placed by
+Every source's documents are cut into blocks of equal size.  With weight ``w`` (all weights add up to 1)
+the k-th block of a source may not be placed before slot ``k / w`` and must be placed by
 ``(k + 1) / w``; giving each slot to the released block with the earliest deadline keeps
-every source within less than one block of its share at all times.  Weights are whole shares of
-a cycle, so the schedule of one cycle repeats, and placing a block is a lookup.
+every source within less than one block of its share at all times.  The driver plans one row for
+each block, and placing a document is a lookup of its block.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.llm.common import running_total, stored
+from tessera.llm.common import running_total, sized, stored
 from tessera.sources.tables import read_table
 
 #: Pieces into which each source is cut so that separate tasks can measure it.
 CELLS = 256
-#: Sources that one schedule can hold; their weights are a setting, not data.
+#: Sources that one schedule can hold.
 MOST_SOURCES = 10_000
 
 
-def cycle_shares(weights: Mapping[str, float], cycle: int) -> dict[str, int]:
-    """Whole shares of ``cycle`` in proportion to ``weights``, at least one for each source."""
-    cycle = max(cycle, len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * (cycle - len(weights)) for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    left = cycle - sum(shares.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:left]:
-        shares[s] += 1
-    return shares
-
-
-def cycle_slots(shares: Mapping[str, int]) -> list[tuple[str, int, int, int, int]]:
-    """The schedule of one cycle: (source, its k-th block, release, deadline, slot)."""
-    cycle = sum(shares.values())
-    waiting = sorted((k * cycle // n, -(-(k + 1) * cycle // n), s, k)
-                     for s, n in shares.items() for k in range(n))
-    ready, at, slots = [], 0, []
-    for slot in range(cycle):
-        while at < len(waiting) and waiting[at][0] <= slot:
-            release, deadline, s, k = waiting[at]
-            heapq.heappush(ready, (deadline, s, k, release))
-            at += 1
-        deadline, s, k, release = heapq.heappop(ready)
-        slots.append((s, k, release, deadline, slot))
-    return slots
+def schedule(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """Slots for the first ``blocks[i]`` blocks of each source i: (i, k, release, deadline, slot).
+
+    Windows are computed in whole numbers from the exact weights, so no error adds up.  Slots of a source
+    without further blocks stay empty.
+    """
+    exact = [Fraction(w) for w in weights]
+    unit = math.lcm(*(w.denominator for w in exact))
+    parts = [int(w * unit) for w in exact]
+    whole = sum(parts)
+    ready = [(-(-whole // parts[i]), i, 0, 0) for i, n in enumerate(blocks) if n]
+    heapq.heapify(ready)
+    waiting, slot = [], 0
+    while ready or waiting:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, i, k = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(k + 1) * whole // parts[i]), i, k, release))
+        deadline, i, k, release = heapq.heappop(ready)
+        yield i, k, release, deadline, slot
+        slot += 1
+        if k + 1 < blocks[i]:
+            heapq.heappush(waiting, ((k + 1) * whole // parts[i], i, k + 1))
+
+
+def _plan(spark: SparkSession, weights: Mapping[str, float], blocks: Mapping[str, int]) -> DataFrame:
+    """:func:`schedule` as ``source, block, release, deadline, slot, place``; ``place`` counts the
+    blocks before it and has no gaps."""
+    names = list(weights)
+    fields = ["number", "block", "release", "deadline", "slot"]
+    slots = np.fromiter(schedule(list(weights.values()), [blocks.get(s, 0) for s in names]),
+                        np.dtype([(f, np.int64) for f in fields]))
+    table = pa.table({"source": pa.array(names, pa.string()).take(pa.array(slots["number"])),
+                      **{f: np.ascontiguousarray(slots[f]) for f in fields[1:]}, "place": np.arange(len(slots))})
+    return spark.createDataFrame(table)
+
+
+def _placed(documents: DataFrame, weights: Mapping[str, float], block_bytes: int, id_col: str,
+            text_col: str, source_col: str, seed: int) -> DataFrame:
+    """The columns of :func:`mix` and the ``place`` of the block among all blocks."""
+    weights = weights or {"": 1.0}
+    if len(weights) > MOST_SOURCES or min(weights.values()) <= 0:
+        raise ValueError(f"give 1 to {MOST_SOURCES} sources weights above zero")
+    mixed = F.xxhash64(F.lit(seed), F.col(id_col))
+    rows = stored(documents.select(
+        F.col(id_col).alias("id"), F.coalesce(F.col(source_col), F.lit("")).alias("source"),
+        F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)).cast("long").alias("size"),
+        mixed.alias("order"), F.pmod(F.shiftright(mixed, 40), F.lit(CELLS)).alias("cell")), "mix-rows")
+    blocks = {r["source"]: r["bytes"] // block_bytes + 1
+              for r in rows.groupBy("source").agg(F.sum("size").alias("bytes")).collect()}
+    if unknown := sorted(blocks.keys() - weights.keys()):
+        raise ValueError(f"no weight for source {unknown[0]}")
+    plan = sized(stored(_plan(documents.sparkSession, weights, blocks), "mix-plan"))
+    rows = running_total(rows, ["source"], "cell", ["order", "id"], F.col("size"), "offset")
+    return (rows.withColumn("block", F.floor(F.col("offset") / block_bytes)).join(plan, ["source", "block"])
+            .select(F.col("id").alias(id_col), "source", "size", "block", "release", "deadline", "slot",
+                    "offset", "place"))
 
 
 def mix(documents: DataFrame, weights: Mapping[str, float], block_bytes: int = 1 << 20,
-        cycle: int = 1000, id_col: str = "doc_id", text_col: str = "text",
+        id_col: str = "doc_id", text_col: str = "text",
         source_col: str = "source", seed: int = 0) -> DataFrame:
     """Place every document in an order that mixes the sources to ``weights``.
 
@@ -63,32 +99,7 @@ def mix(documents: DataFrame, weights: Mapping[str, float], block_bytes: int = 1
     Once a source is used up its slots stay empty and the others keep their proportions.
     Every source of the table needs a weight above zero; a row of any other source raises an error.
     """
-    if not weights:
-        weights = {"": 1.0}
-    if len(weights) > MOST_SOURCES or min(weights.values()) <= 0:
-        raise ValueError(f"give 1 to {MOST_SOURCES} sources weights above zero")
-    spark = documents.sparkSession
-    slots = cycle_slots(cycle_shares(weights, cycle))
-    plan = spark.createDataFrame(slots, "source string, turn int, r long, d long, s long")
-    shares = plan.groupBy("source").agg(F.count(F.lit(1)).alias("share"))
-    mixed = F.xxhash64(F.lit(seed), F.col(id_col))
-    rows = documents.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(source_col), F.lit("")).alias("source"),
-        F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)).cast("long").alias("size"),
-        mixed.alias("order"), F.pmod(F.shiftright(mixed, 40), F.lit(CELLS)).alias("cell"))
-    rows = running_total(stored(rows, "mix-rows"), ["source"], "cell", ["order", "id"],
-                         F.col("size"), "offset")
-    rows = (rows.join(F.broadcast(shares), "source", "left")
-            .withColumn("share", F.coalesce("share", F.raise_error(
-                F.concat(F.lit("no weight for source "), "source")).cast("long")))
-            .withColumn("block", F.floor(F.col("offset") / block_bytes))
-            .withColumn("turn", (F.col("block") % F.col("share")).cast("int"))
-            .withColumn("base", F.floor(F.col("block") / F.col("share")) * len(slots)))
-    return (rows.join(F.broadcast(plan), ["source", "turn"])
-            .select(F.col("id").alias(id_col), "source", "size", "block",
-                    (F.col("base") + F.col("r")).alias("release"),
-                    (F.col("base") + F.col("d")).alias("deadline"),
-                    (F.col("base") + F.col("s")).alias("slot"), "offset"))
+    return _placed(documents, weights, block_bytes, id_col, text_col, source_col, seed).drop("place")
 
 
 def tempered_weights(documents: DataFrame, power: float = 0.7, text_col: str = "text",
@@ -103,7 +114,7 @@ def tempered_weights(documents: DataFrame, power: float = 0.7, text_col: str = "
 def in_mixed_order(documents: DataFrame, weights: Mapping[str, float], block_bytes: int = 1 << 20,
                    id_col: str = "doc_id") -> DataFrame:
     """The rows of ``documents``, unchanged, sorted into the mixture."""
-    places = (mix(documents, weights, block_bytes, id_col=id_col)
+    places = (_placed(documents, weights, block_bytes, id_col, "text", "source", 0)
               .groupBy(F.col(id_col).alias("__id"))
               .agg(F.min(F.struct("slot", "offset")).alias("__place")))
     return (documents.join(places, F.col(id_col).eqNullSafe(F.col("__id")))

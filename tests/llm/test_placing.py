@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -32,19 +33,20 @@ def test_shards_are_even_and_their_slots_have_no_gaps(docs):
     assert shard(docs.limit(0), 5).count() == 0
 
 
-def test_no_source_is_a_block_from_its_share():
-    shares = mixing.cycle_shares({"a": 5, "b": 2.5, "c": 0.01}, 97)
-    slots = mixing.cycle_slots(shares)
-    assert sorted(s[4] for s in slots) == list(range(97))
-    seen = Counter()
-    for source, _, release, deadline, slot in slots:
-        assert release <= slot < deadline
-        seen[source] += 1
-        assert all(abs(seen[s] - n * (slot + 1) / 97) < 1 for s, n in shares.items())
+def test_no_source_is_a_block_from_its_weight():
+    few = {"a": 5, "b": 2.5, "c": 0.01}
+    skewed = {"hot": 0.2029, **{f"s{i}": 0.7971 / 19 for i in range(19)}}
+    for weights, slots in ((few, 2000), (skewed, 20_000)):
+        shares = np.array(list(weights.values())) / sum(weights.values())
+        seen = np.zeros(len(shares))
+        for at, (i, k, release, deadline, slot) in enumerate(islice(mixing.schedule(list(weights.values()), [slots] * len(shares)), slots)):
+            assert slot == at and release <= slot < deadline and k == seen[i]
+            seen[i] += 1
+            assert np.abs(seen - shares * (slot + 1)).max() < 1
 
 
 def test_mixture_places_every_row(docs):
-    placed = mixing.mix(docs, {"": 1, "big": 2, "small": 1}, block_bytes=500, cycle=8).collect()
+    placed = mixing.mix(docs, {"": 1, "big": 2, "small": 1}, block_bytes=500).collect()
     assert len(placed) == docs.count()
     assert len({(r["slot"], r["source"], r["block"]) for r in placed}) == len({r["slot"] for r in placed})
     assert mixing.in_mixed_order(docs, {"": 1, "big": 2, "small": 1}).count() == docs.count()
