@@ -42,12 +42,13 @@ def interval_of(key: Column, bounds: Sequence[int] | Sequence[str]) -> Column:
 
 
 def running_total(df: DataFrame, keys: Sequence[str], cell: str, order: Sequence[str],
-                  value: Column, name: str) -> DataFrame:
+                  value: Column, name: str, few: bool = True) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all earlier rows of the same ``keys``.
 
     Rows are ordered by ``cell`` and then by ``order``.  ``cell`` cuts every group into
     pieces that separate tasks can sum; only one total per (keys, cell) is broadcast, so
-    callers keep the number of cells fixed.  ``keys`` and ``cell`` must not be null.
+    callers keep the number of cells fixed.  Where that makes too many totals, ``few=False`` shuffles
+    them instead.  ``keys`` and ``cell`` must not be null.
     """
     on = [*keys, cell]
     totals = df.groupBy(*on).agg(F.sum(value).alias("__cell_total"))
@@ -55,7 +56,7 @@ def running_total(df: DataFrame, keys: Sequence[str], cell: str, order: Sequence
     starts = totals.select(*on, F.coalesce(F.sum("__cell_total").over(earlier), F.lit(0))
                            .alias("__cell_start"))
     inside = Window.partitionBy(*on).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (df.join(F.broadcast(starts), on)
+    return (df.join(F.broadcast(starts) if few else starts, on)
             .withColumn(name, F.col("__cell_start") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
             .drop("__cell_start"))
 

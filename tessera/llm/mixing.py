@@ -18,13 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.llm.common import running_total, sized, stored
+from tessera.llm.common import BROADCAST_ROWS, running_total, sized, stored
 from tessera.sources.tables import read_table
 
 #: Pieces into which each source is cut so that separate tasks can measure it.
 CELLS = 256
-#: Sources that one schedule can hold.
-MOST_SOURCES = 10_000
 
 
 def schedule(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int, int, int, int]]:
@@ -69,8 +67,8 @@ def _placed(documents: DataFrame, weights: Mapping[str, float], block_bytes: int
             text_col: str, source_col: str, seed: int) -> DataFrame:
     """The columns of :func:`mix` and the ``place`` of the block among all blocks."""
     weights = weights or {"": 1.0}
-    if len(weights) > MOST_SOURCES or min(weights.values()) <= 0:
-        raise ValueError(f"give 1 to {MOST_SOURCES} sources weights above zero")
+    if min(weights.values()) <= 0:
+        raise ValueError("give every source a weight above zero")
     mixed = F.xxhash64(F.lit(seed), F.col(id_col))
     rows = stored(documents.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(source_col), F.lit("")).alias("source"),
@@ -81,7 +79,8 @@ def _placed(documents: DataFrame, weights: Mapping[str, float], block_bytes: int
     if unknown := sorted(blocks.keys() - weights.keys()):
         raise ValueError(f"no weight for source {unknown[0]}")
     plan = sized(stored(_plan(documents.sparkSession, weights, blocks), "mix-plan"))
-    rows = running_total(rows, ["source"], "cell", ["order", "id"], F.col("size"), "offset")
+    rows = running_total(rows, ["source"], "cell", ["order", "id"], F.col("size"), "offset",
+                         few=len(blocks) * CELLS <= BROADCAST_ROWS)
     return (rows.withColumn("block", F.floor(F.col("offset") / block_bytes)).join(plan, ["source", "block"])
             .select(F.col("id").alias(id_col), "source", "size", "block", "release", "deadline", "slot",
                     "offset", "place"))
@@ -106,8 +105,7 @@ def tempered_weights(documents: DataFrame, power: float = 0.7, text_col: str = "
                      source_col: str = "source") -> dict[str, float]:
     """Weights that grow with a source's bytes to ``power``, so that large sources don't drown small ones."""
     sizes = (documents.groupBy(F.coalesce(F.col(source_col), F.lit("")).alias("source"))
-             .agg(F.sum(F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)) + 1).alias("bytes"))
-             .limit(MOST_SOURCES + 1).collect())
+             .agg(F.sum(F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)) + 1).alias("bytes")).collect())
     return {r["source"]: float(r["bytes"]) ** power for r in sizes}
 
 

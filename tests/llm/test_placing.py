@@ -45,6 +45,17 @@ def test_no_source_is_a_block_from_its_weight():
             assert np.abs(seen - shares * (slot + 1)).max() < 1
 
 
+def test_many_sources_keep_their_weights(spark):
+    # Invented texts: one large source among 12,000 of one document each.
+    rows = [(i, "x" * 100, "hot") for i in range(2000)] + [(2000 + i, "x" * 50, f"host{i}") for i in range(12_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = {f"host{i}": 1.0 for i in range(12_000)} | {"hot": 4000.0}
+    placed = mixing.mix(docs, weights, block_bytes=100).collect()
+    hot = [r["slot"] for r in placed if r["source"] == "hot"]
+    assert len(placed) == 14_000 and len(hot) == 2000
+    assert all(abs(sum(s < end for s in hot) - end / 4) < 1 for end in (100, 1000, 5000))
+
+
 def test_mixture_places_every_row(docs):
     placed = mixing.mix(docs, {"": 1, "big": 2, "small": 1}, block_bytes=500).collect()
     assert len(placed) == docs.count()
