@@ -110,13 +110,17 @@ def tempered_weights(documents: DataFrame, power: float = 0.7, text_col: str = "
 
 
 def in_mixed_order(documents: DataFrame, weights: Mapping[str, float], block_bytes: int = 1 << 20,
-                   id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``documents``, unchanged, sorted into the mixture."""
+                   id_col: str = "doc_id", place_col: str | None = None) -> DataFrame:
+    """The rows of ``documents``, unchanged, sorted into the mixture.
+
+    ``place_col`` names a column to add: how many blocks come before the row's own.  It keeps the order
+    where later steps shuffle the rows."""
     places = (_placed(documents, weights, block_bytes, id_col, "text", "source", 0)
               .groupBy(F.col(id_col).alias("__id"))
-              .agg(F.min(F.struct("slot", "offset")).alias("__place")))
+              .agg(F.min(F.struct("place", "offset")).alias("__place")))
     return (documents.join(places, F.col(id_col).eqNullSafe(F.col("__id")))
-            .orderBy("__place").select(*[documents[c] for c in documents.columns]))
+            .orderBy("__place").select(*[documents[c] for c in documents.columns],
+                                       *([F.col("__place.place").alias(place_col)] if place_col else [])))
 
 
 def document_mixture(spark: SparkSession, input_dir: str) -> DataFrame:

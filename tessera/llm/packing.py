@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tessera.llm.common import running_total, stored
+from tessera.llm.common import running_total, sized, stored
 from tessera.sources.tables import read_table
 
 #: Id that ends every document.
@@ -97,8 +98,8 @@ def word_ids(tokenizer_json: str) -> WordIds:
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Pieces of each document's ids: ``id_col, start, length, ids_crc32, doc_tokens``.
+                     id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """Pieces of each document's ids: ``id_col, start, length, ids_crc32, doc_tokens`` and the columns ``keep``.
 
     A document longer than ``capacity`` gives full pieces and one remainder.  Ids are those of the
     text followed by the end id, so a null or empty text gives one piece of one id.
@@ -115,11 +116,15 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int =
                 n = len(ids) // 4
                 rows += [(key, at, min(capacity, n - at), zlib.crc32(ids[4 * at:4 * (at + capacity)]), n)
                          for at in range(0, n, capacity)]
-            yield pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens"])
+            made = pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens"])
+            for name in keep:  # every document's first piece starts at 0
+                made[name] = batch[name].to_numpy()[(made["start"] == 0).cumsum() - 1]
+            yield made
 
     kind = documents.schema[id_col].dataType.simpleString()
-    return (documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInPandas(pieces, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
+    kept = "".join(f", `{name}` {documents.schema[name].dataType.simpleString()}" for name in keep)
+    return (documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *keep)
+            .mapInPandas(pieces, f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long{kept}")
             .withColumnRenamed("id", id_col))
 
 
@@ -192,25 +197,59 @@ def cutting_plan(counts: dict[int, int], room: int, gap: float = 3e-3,
     return [({int(sizes[k]): int(p[k]) for k in np.flatnonzero(p)}, int(t)) for p, t in plan]
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, unit: int = 16, id_col: str = "doc_id") -> DataFrame:
+def turns(counts: Mapping[int, int], room: int) -> list[tuple[int, int, int, int, int]]:
+    """Which ranks of each size go where: (size, from rank, to rank, how many a sequence, first sequence)."""
+    rows, first = [], 0
+    at = dict.fromkeys(counts, 0)
+    for pattern, times in cutting_plan(counts, room):
+        for size, n in pattern.items():
+            rows.append((size, at[size], at[size] + n * times, n, first))
+            at[size] += n * times
+        first += times
+    return rows
+
+
+def _stretch_turns(counts: DataFrame, room: int) -> DataFrame:
+    """:func:`turns` of every stretch in ``counts(stretch, units, count)``, each planned by a task.
+
+    A stretch's first sequence follows the last one of the stretch before."""
+    def plan(stretch: pd.DataFrame) -> pd.DataFrame:
+        rows = turns(dict(zip(stretch["units"].tolist(), stretch["count"].tolist())), room)
+        made = pd.DataFrame(rows, columns=["units", "low", "high", "each", "first"])
+        return made.assign(stretch=stretch["stretch"].iloc[0])
+
+    counts = stored(counts, "stretch-sizes")
+    n = max(1, counts.select("stretch").distinct().count())
+    plans = stored(counts.repartition(n, "stretch").groupBy("stretch").applyInPandas(
+        plan, "units int, low long, high long, each long, first long, stretch long"), "stretch-turns")
+    used = sorted(plans.groupBy("stretch").agg(F.max(F.expr("first + (high - low) div each"))).collect())
+    starts = zip([r[0] for r in used], accumulate((r[1] for r in used), initial=0))
+    before = plans.sparkSession.createDataFrame(list(starts), "stretch long, before long")
+    return sized(plans.join(F.broadcast(before), "stretch").withColumn("first", F.col("first") + F.col("before")).drop("before"))
+
+
+def pack(pieces: DataFrame, capacity: int = 4096, unit: int = 16, id_col: str = "doc_id",
+         stretch_col: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     Lengths are planned in steps of ``unit`` tokens.  Offsets run without gaps from 0 in each sequence.
+    ``stretch_col`` numbers consecutive stretches of the corpus: a sequence then holds pieces of one
+    stretch only, and sequences are numbered in the order of the stretches.
     """
     spark = pieces.sparkSession
-    sized = pieces.withColumn("units", F.ceil(F.col("length") / unit).cast("int"))
-    counts = {r["units"]: r["count"] for r in sized.groupBy("units").count().collect()}
-    turns, first = [], 0
-    at = dict.fromkeys(counts, 0)
-    for pattern, times in cutting_plan(counts, capacity // unit):
-        for size, n in pattern.items():
-            turns.append((size, at[size], at[size] + n * times, n, first))
-            at[size] += n * times
-        first += times
-    plan = spark.createDataFrame(turns, "units int, low long, high long, each long, first long")
-    ranked = running_total(sized.withColumn("cell", F.pmod(F.xxhash64(id_col, "start"), F.lit(CELLS))),
-                           ["units"], "cell", [id_col, "start"], F.lit(1), "rank")
-    placed = (ranked.join(F.broadcast(plan), "units").where("rank >= low and rank < high")
+    measured = pieces.withColumn("units", F.ceil(F.col("length") / unit).cast("int"))
+    if stretch_col is None:
+        keys = ["units"]
+        counts = {r["units"]: r["count"] for r in measured.groupBy("units").count().collect()}
+        plan = F.broadcast(spark.createDataFrame(turns(counts, capacity // unit),
+                                                 "units int, low long, high long, each long, first long"))
+    else:
+        keys = [stretch_col, "units"]
+        counts = measured.groupBy(F.col(stretch_col).cast("long").alias("stretch"), "units").count()
+        plan = _stretch_turns(counts, capacity // unit).withColumnRenamed("stretch", stretch_col)
+    ranked = running_total(measured.withColumn("cell", F.pmod(F.xxhash64(id_col, "start"), F.lit(CELLS))),
+                           keys, "cell", [id_col, "start"], F.lit(1), "rank", few=stretch_col is None)
+    placed = (ranked.join(plan, keys).where("rank >= low and rank < high")
               .withColumn("sequence_id", F.col("first") + F.floor((F.col("rank") - F.col("low")) / F.col("each"))))
     earlier = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), id_col, "start", "rank")
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -219,10 +258,12 @@ def pack(pieces: DataFrame, capacity: int = 4096, unit: int = 16, id_col: str =
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, capacity: int = 4096,
-                   id_col: str = "doc_id") -> DataFrame:
+                   id_col: str = "doc_id", stretch_col: str | None = None) -> DataFrame:
     """Tokenize and pack; the vocabulary defaults to the word-level one in ``TOKENIZER_DIR``."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(stored(tokenized_pieces(documents, path, capacity, id_col), "pieces"), capacity, id_col=id_col)
+    keep = [] if stretch_col is None else [stretch_col]
+    pieces = stored(tokenized_pieces(documents, path, capacity, id_col, keep=keep), "pieces")
+    return pack(pieces, capacity, id_col=id_col, stretch_col=stretch_col).drop(*keep)
 
 
 def packed_documents(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tessera.llm import mixing, packing
 from tessera.llm.sharding import shard
 
@@ -95,6 +96,22 @@ def test_packed_pieces_hold_all_ids_once(spark, docs):
     assert pieces.keys() == lengths.keys()
 
 
+def test_sequences_follow_the_mixture(spark):
+    # Invented texts: the small source has a sixth of the bytes, but a quarter of the weight until it is used up.
+    docs = spark.range(12_000).selectExpr("id as doc_id", "repeat('some words ', 60 + id % 61) as text",
+                                          "if(id % 6 = 0, 'small', 'big') as source")
+    packed = corpus_pipeline.packed_sequences(spark, corpus_pipeline.mixed_sources(spark, docs, ""), "")
+    rows = sorted((r["sequence_id"], r["length"], r["doc_id"] % 6 == 0) for r in packed.collect())
+    ids = {r[0] for r in rows}
+    assert len(rows) == 12_000 and ids == set(range(len(ids)))
+
+    def small(start, end):
+        part = [(n, s) for i, n, s in rows if start <= i / len(ids) < end]
+        return sum(n for n, s in part if s) / sum(n for n, _ in part)
+    weight = 1 / (1 + 5 ** 0.7)
+    assert abs(small(0, 0.3) - weight) < 0.02 and abs(small(0.3, 0.6) - weight) < 0.02 and small(0.85, 1) == 0
+
+
 def test_remembered_ids_equal_the_tokenizers():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         encode = packing.WordIds(file.read())
