@@ -53,9 +53,10 @@ def text_features(text: str, lexicon: dict[str, tuple[float, float]], fold: int)
     at = [i for i, w in enumerate(words) if w in kinds] if kinds else []
     near = 0.0
     if at:
-        you = [i for i, w in enumerate(words) if w in SECOND_PERSON]
-        if you:
-            gaps = np.abs(np.subtract.outer(np.array(at[:1000]), np.array(you[:1000])))
+        you = np.array([i for i, w in enumerate(words) if w in SECOND_PERSON])
+        if len(you):
+            after = np.searchsorted(you, at)
+            gaps = np.abs([you[np.minimum(after, len(you) - 1)] - at, you[np.maximum(after - 1, 0)] - at])
             near = 1.0 / max(1, int(gaps.min()))
     odd = DISGUISED.findall(lowered)
     plain = sum(weight(w.translate(DISGUISES)) > 0 for w in odd)

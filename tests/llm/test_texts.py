@@ -88,3 +88,13 @@ def test_toxicity_of_held_out_texts(spark, data_root):
     assert right >= 0.97 * n and caught >= 0.85
     none = toxicity.fit(docs, labels.limit(0))
     assert none.score(docs.limit(3)).where("score = 0").count() == 3
+
+
+def test_second_person_is_found_near_any_hit():
+    # Invented text: the only close pair stands behind a thousand words of either kind.
+    lexicon = {"fool": (1.0, 1.0)}
+    near = toxicity.FEATURES.index("near_second_person")
+    text = "fool " * 1500 + "word " * 50 + "you " * 1500 + "word " * 50 + "fool you"
+    assert toxicity.text_features(text, lexicon, -1)[near] == 1.0
+    assert toxicity.text_features("you a b fool c d e you", lexicon, -1)[near] == 1 / 3
+    assert toxicity.text_features("fool a b c you", lexicon, -1)[near] == 1 / 4
