@@ -139,9 +139,9 @@ def identify(texts: DataFrame, model: LanguageModel, id_col: str, text_col: str
                          (F.col("letters") & (F.col("confidence") >= least)).alias("accepted"))
 
 
-def identify_documents(documents: DataFrame) -> DataFrame:
+def identify_documents(documents: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Languages of documents, whose ``lang`` column is the declared one and ``source`` the host."""
-    return identify(documents, fit(documents), "doc_id", declared=F.col("lang"), host=F.col("source"))
+    return identify(documents, fit(documents), id_col, declared=F.col("lang"), host=F.col("source"))
 
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
