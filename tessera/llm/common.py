@@ -14,11 +14,13 @@ from tessera.session import scratch_path
 BROADCAST_ROWS = 1_000_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, folders: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back: cuts the lineage,
-    survives lost executors and lets several later steps read the same rows."""
+    survives lost executors and lets several later steps read the same rows.
+
+    ``folders`` names columns that get a folder per value, so that later filters on them read only their rows."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
