@@ -31,10 +31,9 @@ def failing_ids(documents: DataFrame, conditions: Mapping[str, Column], keys: Se
 
 def earlier_copies(documents: DataFrame, text_key: str, id_col: str) -> DataFrame:
     """Rows whose ``text_key`` a smaller ``id_col`` has as well."""
-    first = documents.groupBy(text_key).agg(F.min(id_col).alias("__first"), F.max(id_col).alias("__last"))
-    first = first.where("__first < __last")
-    return (documents.join(first, text_key).where(F.col(id_col) > F.col("__first"))
-            .select(*documents.columns))
+    first = documents.groupBy(text_key).agg(F.min(id_col).alias(id_col))
+    # The join is on both columns, so the copies of one text are spread over all tasks.
+    return documents.where(F.col(id_col).isNotNull()).join(first, [text_key, id_col], "left_anti").select(*documents.columns)
 
 
 def split_by_failures(documents: DataFrame, failing: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
