@@ -120,12 +120,18 @@ CLUSTERING = {
 
 def clustered_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str,
                      location: str, buckets: int | None = None) -> dict[str, str]:
-    """Save tables bucketed by their distribution key and sorted by their sort keys."""
+    """Save tables bucketed by their distribution key and sorted by their sort keys, one file per bucket.
+
+    Tables with the same distribution key join without a shuffle.  Facts get their ids here."""
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     names = {}
     for name, df in tables.items():
         dist, sort = CLUSTERING[name]
+        # The same hash deals rows to tasks and to buckets, so each bucket is one file.
+        df = df.repartition(n, dist)
+        if name == "songplays":
+            df = df.select(F.monotonically_increasing_id().alias("songplay_id"), "*")
         full = f"`{database}`.`{name}`"
         spark.sql(f"DROP TABLE IF EXISTS {full}")
         df.write.bucketBy(n, dist).sortBy(*sort).format("parquet").saveAsTable(
@@ -153,7 +159,7 @@ def lake_partitioned_write(spark: SparkSession, input_dir: str) -> DataFrame:
                 spread="hash")
     write_table(time_lake(events), f"{out}/time", "errorifexists", ["year", "month"])
     write_table(fact_lake(events, catalogue), f"{out}/songplays", "errorifexists",
-                ["year", "month"])
+                ["year", "month"], id_col="songplay_id")
     return spark.read.parquet(f"{out}/songplays")
 
 

@@ -16,6 +16,7 @@ the input tables and call them.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -92,12 +93,16 @@ def user_rows(df: DataFrame) -> DataFrame:
                      F.col("lastName").alias("last_name"), "gender", "level")
 
 
+def latest_plays(events: DataFrame) -> DataFrame:
+    """Each listener's latest play by (ts, sessionId, itemInSession), with these three columns."""
+    plays = song_plays(events)
+    return last_per_key(plays.select("userId", *EVENT_ORDER, "firstName", "lastName",
+                                     "gender", "level"), ["userId"], EVENT_ORDER)
+
+
 def users_latest_play(events: DataFrame) -> DataFrame:
     """One row per listener from their latest play by (ts, sessionId, itemInSession)."""
-    plays = song_plays(events)
-    latest = last_per_key(plays.select("userId", *EVENT_ORDER, "firstName", "lastName",
-                                       "gender", "level"), ["userId"], EVENT_ORDER)
-    return user_rows(latest)
+    return user_rows(latest_plays(events))
 
 
 def users_last_processed(events: DataFrame) -> DataFrame:
@@ -143,19 +148,19 @@ def time_from_facts(facts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- facts
 
-def fact_lake(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Distinct (play, catalogue row) pairs matched on artist name and title, with a unique id."""
-    plays = distinct_plays(events)
-    cat = catalogue.drop("source_file").distinct()
-    pairs = match_by_name(plays, cat)
+def lake_fact_rows(plays: DataFrame, catalogue: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct ``plays`` paired with every distinct catalogue row of the same artist name and title."""
+    pairs = match_by_name(plays, catalogue.drop("source_file").distinct())
     start = epoch_ms_to_timestamp("ts")
     return pairs.select(
-        F.monotonically_increasing_id().alias("songplay_id"),
-        start.alias("start_time"),
-        F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
-        F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"),
-        F.year(start).alias("year"), F.month(start).alias("month"))
+        start.alias("start_time"), F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
+        F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
+        F.year(start).alias("year"), F.month(start).alias("month"), *keep)
+
+
+def fact_lake(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Distinct (play, catalogue row) pairs matched on artist name and title, without their ids."""
+    return lake_fact_rows(distinct_plays(events), catalogue)
 
 
 def build_lake(events: DataFrame, catalogue: DataFrame, output: str, replace: bool = False,
@@ -177,18 +182,19 @@ def build_lake(events: DataFrame, catalogue: DataFrame, output: str, replace: bo
         lambda: write_table(users_latest_play(events), paths["users"], mode),
         lambda: write_table(time_lake(events), paths["time"], mode, ["year", "month"]),
         lambda: write_table(fact_lake(events, catalogue), paths["songplays"], mode,
-                            ["year", "month"]),
+                            ["year", "month"], id_col="songplay_id"),
     ]
-    if concurrent:
-        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            for future in [pool.submit(w) for w in writes]:
-                future.result()
-    else:
-        for w in writes:
-            w()
+    run_writes(writes, concurrent)
     return paths
 
 
+def run_writes(writes: Sequence[Callable[[], None]], concurrent: bool = True) -> None:
+    """Run independent writes, as concurrent Spark jobs unless told otherwise; the first error is raised."""
+    with ThreadPoolExecutor(max_workers=len(writes) if concurrent else 1) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 _lakes: dict[tuple, dict[str, str]] = {}
 
 
