@@ -1,93 +1,110 @@
-"""Exact nearest neighbour by great-circle distance, searched cell by cell.
-
-Candidates are bucketed into square cells of ``s`` degrees and copied into
-the 3 x 3 block around their cell; each point meets only the candidates of
-its block.  The best candidate found is provably the nearest when it is closer
-than the nearest place a point outside the block could be (a bound from the
-block's margins, shrunk by the cosine of the block's highest latitude).
-Each level's result is checkpointed, so later levels do not recompute earlier
-ones.  Points not settled at one cell size move on to the next, larger one; at the
-last size (180 degrees) every block holds a copy of every candidate, so every
-point is settled -- only points far from all candidates ever get there.  Candidates within two cells
-of the antimeridian are also placed at longitude +/- 360 so that blocks wrap.
+"""Exact nearest neighbours by great-circle distance, found cell by cell from coarse to fine.
+
+Points and candidates are placed on the unit sphere, in cubes that halve in size from level to level.
+Straight-line and great-circle distances rank neighbours alike, and cubes know no poles or date line.
+A pair (cell of points, cell of candidates) is followed to its smaller cells only if some candidate there could
+be nearest: its least possible distance must not exceed the largest possible distance to the closest
+candidate cell.  Few pairs per cell of points stay, wherever the candidates lie, so no step compares a point with
+every candidate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+from tessera.functions.geometry import haversine_km
+from tessera.session import scratch_path
+
+#: Halvings of the sphere's surrounding cube: the smallest cells are about 12 m wide.
+FINEST = 20
+#: The first level has at most a few hundred occupied cells, however large the tables are.
+FIRST = 3
+#: The search stops at a level where a point is left with about this many candidates, or with few
+#: that smaller cells don't tell apart.
+ENOUGH, FEW = 2, 20
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, f"nearest-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
-from tessera.functions.geometry import EARTH_RADIUS_KM, haversine_km
-from tessera.session import checkpoint_dir
+def _cell(lat: str, lon: str) -> Column:
+    """The finest cube of a coordinate pair, as three whole numbers."""
+    phi, lam = F.radians(lat), F.radians(lon)
+    axes = {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
+    size = 1 << FINEST
+    return F.struct(*[F.least(F.floor((a + 1) / 2 * size), F.lit(size - 1)).cast("int").alias(n) for n, a in axes.items()])
 
-LEVELS = (0.05, 0.25, 1.25, 6.25, 31.25)
-GLOBAL_CELL = 180.0
 
+def _at(cell: str, level: int) -> Column:
+    """The cube of ``level`` around a finest cube."""
+    return F.struct(*[F.shiftright(f"{cell}.{n}", FINEST - level).alias(n) for n in "xyz"])
 
-def _blocks(cands: DataFrame, s: float) -> DataFrame:
-    shifted = cands.withColumn("__ulon", F.explode(F.array(
-        F.col("__clon"), F.col("__clon") + 360.0, F.col("__clon") - 360.0)))
-    shifted = shifted.where((F.col("__ulon") >= -180.0 - 2 * s) & (F.col("__ulon") <= 180.0 + 2 * s))
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    return (shifted
-            .withColumn("__dy", F.explode(offsets)).withColumn("__dx", F.explode(offsets))
-            .withColumn("__cy", F.floor(F.col("__clat") / s) + F.col("__dy"))
-            .withColumn("__cx", F.floor(F.col("__ulon") / s) + F.col("__dx"))
-            .drop("__ulon", "__dy", "__dx"))
 
+def _gaps(per_axis: str) -> str:
+    return " + ".join(f"pow({per_axis.format(d=f'abs(pcell.{n} - ccell.{n})')}, 2)" for n in "xyz")
 
-def _safe_radius_km(lat, lon, s: float):
-    """Distance below which no candidate outside the point's 3 x 3 block can lie."""
-    cy, cx = F.floor(lat / s), F.floor(lon / s)
-    dlat = F.least(lat - (cy - 1) * s, (cy + 2) * s - lat)
-    dlon = F.least(lon - (cx - 1) * s, (cx + 2) * s - lon)
-    max_abs = F.least(F.lit(90.0), F.greatest(F.abs((cy - 1) * s), F.abs((cy + 2) * s)))
-    lon_bound = 2 * F.asin(F.least(F.lit(1.0), F.cos(F.radians(max_abs))
-                                   * F.sin(F.radians(F.least(dlon, F.lit(180.0))) / 2)))
-    return F.lit(EARTH_RADIUS_KM) * F.least(F.radians(dlat), lon_bound)
+
+def candidate_cells(points: DataFrame, candidates: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, int]:
+    """Pairs ``(pcell, groups..., ccell)`` that can hold a nearest neighbour, and the level of their cells.
+
+    ``points`` and ``candidates`` have their finest cube as ``cell``.
+    """
+    n = points.count()
+    pairs, above, before = None, 0, 0
+    for level in range(FIRST, FINEST + 1):
+        def parent(cell: str) -> Column:
+            return F.struct(*[F.shiftright(f"{cell}.{a}", level - above).alias(a) for a in "xyz"])
+
+        near = points.groupBy(_at("cell", level).alias("pcell")).agg(F.count(F.lit(1)).alias("np"))
+        far = candidates.groupBy(*groups, _at("cell", level).alias("ccell")).agg(F.count(F.lit(1)).alias("nc"))
+        near, far = near.withColumn("pup", parent("pcell")), far.withColumn("cup", parent("ccell"))
+        # Above the first level lies the one cube around the sphere.
+        made = pairs.join(near, "pup").join(far, ["cup", *groups]) if pairs else near.join(far, near.pup == far.cup)
+        least, most = F.expr(_gaps("greatest({d} - 1, 0)")), F.expr(_gaps("({d} + 1)"))
+        closest = F.min(most).over(Window.partitionBy("pcell", *groups))
+        kept = _stored(made.select("pcell", *groups, "ccell", "np", "nc", least.alias("least"), closest.alias("closest"))
+                       .where("least <= closest").drop("least", "closest"), f"cells-{level}")
+        pairs, above = kept.select(F.col("pcell").alias("pup"), *groups, F.col("ccell").alias("cup")), level
+        compared, sets = kept.agg(F.sum(F.col("np") * F.col("nc")), F.count_distinct(*groups) if groups else F.lit(1)).first()
+        compared, searches = compared or 0, n * max(1, sets)
+        if compared <= ENOUGH * searches or (compared <= FEW * searches and compared > 0.8 * before > 0):
+            break
+        before = compared
+    return kept.select("pcell", *groups, "ccell"), level
 
 
 def nearest(points: DataFrame, point_id: Sequence[str], lat: str, lon: str,
             candidates: DataFrame, cand_cols: Sequence[str], cand_id: str, cand_lat: str,
-            cand_lon: str, levels: Sequence[float] = LEVELS,
-            distance_col: str = "distance_km") -> DataFrame:
+            cand_lon: str, distance_col: str = "distance_km", groups: Sequence[str] = ()) -> DataFrame:
     """For each point (unique ``point_id``): the nearest candidate, ties to the smallest id.
 
-    Returns ``point_id``, ``cand_cols`` and ``distance_col``; candidate columns
-    are null when there is no candidate at all.
+    Returns ``point_id``, ``cand_cols`` and ``distance_col``; candidate columns are null when there is no candidate
+    at all.  With ``groups``, columns of the candidates that are not null, it returns the nearest candidate of every
+    group that has any.  Points without coordinates have no row; candidates without them are passed over.
     """
-    checkpoint_dir(points.sparkSession)
-    point_id = list(point_id)
-    cand_cols = list(cand_cols)
-    pts = points.select(*point_id, F.col(lat).alias("__plat"), F.col(lon).alias("__plon"))
-    pts = pts.where(F.col("__plat").isNotNull() & F.col("__plon").isNotNull())
-    cands = candidates.select(*cand_cols, F.col(cand_lat).alias("__clat"),
-                              F.col(cand_lon).alias("__clon"))
-    cands = cands.where(F.col("__clat").isNotNull() & F.col("__clon").isNotNull())
-    settled = []
-    remaining = pts
-    for s in [*levels, GLOBAL_CELL]:
-        blocks = _blocks(cands, s)
-        probe = remaining.withColumn("__cy", F.floor(F.col("__plat") / s)).withColumn(
-            "__cx", F.floor(F.col("__plon") / s))
-        pairs = probe.join(blocks, ["__cy", "__cx"]).withColumn(
-            "__d", haversine_km("__plat", "__plon", "__clat", "__clon"))
-        best = pairs.groupBy(*point_id, "__plat", "__plon").agg(
-            F.min(F.struct(F.col("__d"), F.col(cand_id).alias("__id"),
-                           *[F.col(c) for c in cand_cols])).alias("__best")).checkpoint()
-        if s == GLOBAL_CELL:
-            # A 3 x 3 block of 180-degree cells holds a copy of every candidate.
-            ok = remaining.select(*point_id).join(best, point_id, "left")
-        else:
-            ok = best.where(F.col("__best.__d")
-                            < _safe_radius_km(F.col("__plat"), F.col("__plon"), s))
-        settled.append(ok.select(*point_id, *[F.col(f"__best.{c}").alias(c) for c in cand_cols],
-                                 F.col("__best.__d").alias(distance_col)))
-        remaining = remaining.join(ok.select(*point_id), point_id, "left_anti").checkpoint()
-        if remaining.isEmpty():
-            break
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
+    point_id, groups = list(point_id), list(groups)
+    pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+        *point_id, F.col(lat).alias("__plat"), F.col(lon).alias("__plon"), _cell(lat, lon).alias("cell"))
+    pts = _stored(pts, "points")
+    # Of candidates at one place only the smallest id can win.
+    found = candidates.where(F.col(cand_lat).isNotNull() & F.col(cand_lon).isNotNull()).groupBy(
+        *groups, F.col(cand_lat).alias("__clat"), F.col(cand_lon).alias("__clon")).agg(
+        F.min(F.struct(F.col(cand_id).alias("__id"), *[c for c in cand_cols if c not in groups])).alias("__c"))
+    cands = _stored(found.withColumn("cell", _cell("__clat", "__clon")), "candidates")
+    if not groups and cands.isEmpty():
+        kinds = dict(cands.select("__c.*").dtypes)
+        return pts.select(*point_id, *[F.lit(None).cast(kinds[c]).alias(c) for c in cand_cols],
+                          F.lit(None).cast("double").alias(distance_col))
+    pairs, level = candidate_cells(pts, cands, groups)
+    lists = pairs.join(cands.withColumn("ccell", _at("cell", level)).drop("cell"), ["ccell", *groups]).drop("ccell")
+    distance = haversine_km("__plat", "__plon", "__clat", "__clon")
+    best = (pts.withColumn("pcell", _at("cell", level)).join(lists, "pcell")
+            .select(*point_id, *groups, F.struct(distance.alias("__d"), "__c").alias("__found"))
+            .groupBy(*point_id, *groups).agg(F.min("__found").alias("__best")))
+    return best.select(*point_id, *[F.col(c) if c in groups else F.col(f"__best.__c.{c}").alias(c) for c in cand_cols],
+                       *[g for g in groups if g not in cand_cols], F.col("__best.__d").alias(distance_col))

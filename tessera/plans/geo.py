@@ -89,18 +89,50 @@ def label_lattice(points: DataFrame, wards: DataFrame) -> DataFrame:
                     *[dst for _, dst in WARD_ATTRIBUTES]))
 
 
-def build_location_grid(spark: SparkSession, wards: DataFrame, table_path: str,
-                        export_path: str | None = None, accuracy_m: float = 100) -> DataFrame:
-    """Write the labelled lattice as Parquet (and optionally as gzip JSON records)."""
-    grid = label_lattice(lattice(spark, **lattice_at(accuracy_m)), wards)
+def write_grid(grid: DataFrame, table_path: str, export_path: str | None = None) -> DataFrame:
+    """Write a lookup table as Parquet, optionally also as gzip JSON records with nulls, and read it back."""
     grid.write.mode("errorifexists").parquet(table_path)
-    table = spark.read.parquet(table_path)
+    table = grid.sparkSession.read.parquet(table_path)
     if export_path:
         (table.write.mode("errorifexists").option("compression", "gzip")
          .option("ignoreNullFields", "false").json(export_path))
     return table
 
 
+def build_location_grid(spark: SparkSession, wards: DataFrame, table_path: str,
+                        export_path: str | None = None, accuracy_m: float = 100) -> DataFrame:
+    """Write the labelled lattice as Parquet (and optionally as gzip JSON records)."""
+    return write_grid(label_lattice(lattice(spark, **lattice_at(accuracy_m)), wards), table_path, export_path)
+
+
+def settlements(places: DataFrame, metropole_population: int = 100_000) -> DataFrame:
+    """Populated places by ``kind``: suburbs, cities (inhabited, no suburb) and metropoles (large cities)."""
+    suburb = F.coalesce(F.col("feature_code") == "PPLX", F.lit(False))
+    city = ~suburb & (F.col("population") > 0)
+    kinds = F.array_compact(F.array(F.when(suburb, F.lit("suburb")), F.when(city, F.lit("city")), F.when(
+        city & (F.col("population") >= metropole_population), F.lit("metropole"))))
+    return places.where(F.col("feature_class") == "P").select(
+        F.explode(kinds).alias("kind"), "geonameid", F.col("latitude").alias("plat"), F.col("longitude").alias("plon"))
+
+
+def add_closest_settlements(grid: DataFrame, places: DataFrame) -> DataFrame:
+    """``grid`` with the id and name of the closest suburb, city and metropole, and the distance to the last.
+
+    ``grid`` has one row or more per ``key``, with its ``latitude`` and ``longitude``.  A kind without any place gives nulls.
+    """
+    near = nearest(grid.select("key", "latitude", "longitude").distinct(), ["key"], "latitude", "longitude",
+                   settlements(places), ["geonameid"], "geonameid", "plat", "plon", groups=["kind"])
+    kinds = ("suburb", "city", "metropole")
+    # Only numbers are gathered per key; the names follow by id.
+    ids = near.groupBy("key").agg(
+        *[F.max(F.when(F.col("kind") == kind, F.col("geonameid"))).alias(f"{kind}_id") for kind in kinds],
+        F.max(F.when(F.col("kind") == "metropole", F.col("distance_km"))).alias("metropole_km"))
+    out = grid.join(ids, "key", "left")
+    for kind in kinds:
+        out = out.join(places.select(F.col("geonameid").alias(f"{kind}_id"), F.col("name").alias(kind)), f"{kind}_id", "left")
+    return out.select(*grid.columns, *[c for kind in kinds for c in (f"{kind}_id", kind)], "metropole_km")
+
+
 def grid_report(spark: SparkSession, grid: DataFrame, wards: DataFrame) -> dict[str, int]:
     """Sizes of the lattice, the wards and the labelled grid."""
     n_lat = (LATTICE_LAT[1] - LATTICE_LAT[0]) // LATTICE_LAT[2] + 1
@@ -230,6 +262,14 @@ def location_grid_build(spark: SparkSession, input_dir: str) -> DataFrame:
     return grid
 
 
+def location_lookup_build(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The geocoder's full lookup: each lattice point on land with its ward and its closest suburb, city and metropole."""
+    out = scratch_path(spark, "location-lookup")
+    grid = build_location_grid(spark, _wards(spark, input_dir), f"{out}/grid").select(
+        "key", "latitude", "longitude", "ward_id", "local_municipality", "province_code", "province_name")
+    return write_grid(add_closest_settlements(grid, read_table(spark, input_dir, "places")), f"{out}/table", f"{out}/export")
+
+
 def location_grid_at_accuracy(spark: SparkSession, input_dir: str, accuracy_m: float = 1000) -> DataFrame:
     """A smaller location grid, for lookups that need no better accuracy than ``accuracy_m`` metres."""
     return build_location_grid(spark, _wards(spark, input_dir),

@@ -3,6 +3,7 @@ import random
 
 from tessera.functions.geometry import EARTH_RADIUS_KM
 from tessera.operators.nearest import nearest
+from tessera.plans.geo import add_closest_settlements
 
 
 def haversine(lat1, lon1, lat2, lon2):
@@ -36,3 +37,27 @@ def test_nearest_without_candidates_gives_nulls(spark):
     cdf = spark.createDataFrame([], "cid long, clat double, clon double")
     row = nearest(pdf, ["pid"], "lat", "lon", cdf, ["cid"], "cid", "clat", "clon").first()
     assert row["pid"] == 1 and row["cid"] is None and row["distance_km"] is None
+
+
+def test_each_kind_of_settlement_equals_brute_force(spark):
+    rng = random.Random(8)
+    # Made-up places: crowded in one corner, with ties in place and in distance.
+    places = [(i, f"n{i}", -30 + rng.random() / (1 + i % 9), 20 + rng.random(), rng.choice("PPPH"),
+               rng.choice(["PPLX", "PPL", None]), rng.choice([0, 500, 200_000])) for i in range(150)]
+    places += [(900, "east", -31.0, 22.5, "P", "PPL", 1), (901, "west", -31.0, 21.5, "P", "PPL", 1), (902, "lost", None, 21.5, "P", "PPL", 1)]
+    frame = spark.createDataFrame(places, "geonameid long, name string, latitude double, longitude double, "
+                                  "feature_class string, feature_code string, population long")
+    keys = [(f"{y};{x}", y / 10, x / 10, w) for y in range(-315, -290, 4) for x in range(200, 230, 5) for w in "ab"]
+    grid = spark.createDataFrame(keys, "key string, latitude double, longitude double, ward_id string")
+    rows = add_closest_settlements(grid, frame).collect()
+    assert sorted(tuple(r)[:4] for r in rows) == sorted(keys)
+    for r in rows:
+        def closest(keep):
+            return min(((round(haversine(r["latitude"], r["longitude"], p[2], p[3]), 9), p[0], p[1])
+                        for p in places if p[4] == "P" and p[2] is not None and keep(p)), default=(None, None, None))
+        suburb, city = closest(lambda p: p[5] == "PPLX"), closest(lambda p: p[5] != "PPLX" and p[6] > 0)
+        metropole = closest(lambda p: p[5] != "PPLX" and p[6] >= 100_000)
+        assert tuple(r)[4:10] == (*suburb[1:], *city[1:], *metropole[1:])
+        assert abs(r["metropole_km"] - metropole[0]) < 1e-6
+    empty = add_closest_settlements(grid, frame.where("feature_code = 'PPLX'")).collect()
+    assert len(empty) == len(keys) and all(r["city_id"] is None and r["metropole_km"] is None for r in empty)

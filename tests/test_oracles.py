@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import checks, facts, geo, jobs, keyed, loads, reports, star
+from tessera.plans import checks, companions, facts, geo, jobs, keyed, loads, reports, star
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -20,6 +20,8 @@ CASES = [
     (reports.listener_churn, reports.LISTENER_CHURN_SQL),
     (reports.top_songs_by_week, reports.TOP_SONGS_BY_WEEK_SQL),
     (reports.top_artists_by_province, reports.TOP_ARTISTS_BY_PROVINCE_SQL),
+    (companions.songs_played_together, companions.SONGS_PLAYED_TOGETHER_SQL),
+    (companions.song_recommendations, companions.SONG_RECOMMENDATIONS_SQL),
     (star.song_plays_filter, star.SONG_PLAYS_FILTER_SQL),
     (star.songs_dim_lake, star.SONGS_DIM_LAKE_SQL),
     (star.songs_dim_first_wins, star.SONGS_DIM_FIRST_WINS_SQL),
