@@ -75,26 +75,20 @@ def reset_tables(spark: SparkSession, database: str, location: str,
 
 
 def tables_reset(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Recreate the star and staging tables empty, then stage the inputs into them.
+    """Stage the inputs, then drop the star and staging tables and recreate them empty.
 
-    Returns one row per table with its declared column count and row count.
+    Returns one row per table with its declared column count, the rows it held before and the rows it holds now.
     """
     database = "music_star"
-    names = reset_tables(spark, database, scratch_path(spark, "warehouse"))
-    events = load_events(spark, input_dir)
-    catalogue = load_catalogue(spark, input_dir)
-    events.select(*spark.table(f"{database}.staging_events").columns).write.insertInto(
-        f"{database}.staging_events")
-    catalogue.select(*spark.table(f"{database}.staging_songs").columns).write.insertInto(
-        f"{database}.staging_songs")
-    parts = [spark.table(f"{database}.{n}").agg(
-        F.lit(n).alias("table_name"),
-        F.lit(len(spark.table(f"{database}.{n}").columns)).alias("columns"),
-        F.count(F.lit(1)).alias("rows")) for n in names]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    location = scratch_path(spark, "warehouse")
+    names = reset_tables(spark, database, location)
+    for table, rows in (("staging_events", load_events(spark, input_dir)), ("staging_songs", load_catalogue(spark, input_dir))):
+        rows.select(*spark.table(f"{database}.{table}").columns).write.insertInto(f"{database}.{table}")
+    before = {name: spark.table(f"{database}.{name}").count() for name in names}
+    reset_tables(spark, database, location)
+    return spark.createDataFrame(
+        [(name, len(spark.table(f"{database}.{name}").columns), before[name], spark.table(f"{database}.{name}").count())
+         for name in names], "table_name string, columns int, rows_before long, rows long")
 
 
 def table_insert_columns(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -88,9 +88,9 @@ def artists_max_coordinates(catalogue: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- users
 
-def user_rows(df: DataFrame) -> DataFrame:
+def user_rows(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.select(F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
-                     F.col("lastName").alias("last_name"), "gender", "level")
+                     F.col("lastName").alias("last_name"), "gender", "level", *keep)
 
 
 def latest_plays(events: DataFrame) -> DataFrame:
@@ -141,9 +141,9 @@ def time_lake(events: DataFrame) -> DataFrame:
     return t.withColumn("weekday", F.col("weekday").cast("string"))
 
 
-def time_from_facts(facts: DataFrame) -> DataFrame:
+def time_from_facts(facts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One calendar row per fact row (repeated start times repeat)."""
-    return facts.select("start_time", *calendar_parts("start_time"))
+    return facts.select("start_time", *calendar_parts("start_time"), *keep)
 
 
 # ---------------------------------------------------------------- facts

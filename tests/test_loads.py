@@ -1,7 +1,7 @@
 import pytest
 
 from tessera.operators.loads import load_into, write_table
-from tessera.plans.loads import reset_tables
+from tessera.plans.loads import reset_tables, tables_reset
 
 
 def test_load_modes_append_replace_and_reject(spark, tmp_path):
@@ -40,3 +40,9 @@ def test_reset_tables_recreates_empty_typed_tables(spark, tmp_path):
     assert table.count() == 0
     assert [(f.name, f.dataType.simpleString()) for f in table.schema] == [("song_id", "string"),
                                                                           ("year", "int")]
+
+
+def test_reset_leaves_filled_staging_tables_empty(spark, data_root):
+    rows = {r["table_name"]: r for r in tables_reset(spark, f"{data_root}/sf0.001").collect()}
+    assert len(rows) == 7 and all(r["rows"] == 0 and r["columns"] > 0 for r in rows.values())
+    assert rows["staging_events"]["rows_before"] > 0 and rows["staging_songs"]["rows_before"] > 0
