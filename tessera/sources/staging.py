@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tessera.session import scratch_path
-from tessera.sources.lines import read_numbered_lines, relative_path
+from tessera.sources.lines import read_numbered_lines, read_records, relative_path
 
 
 @dataclass
@@ -78,21 +78,20 @@ def stage_delimited(spark: SparkSession, path: str, columns: Sequence[tuple[str,
                     delimiter: str = ",", ignore_header: int = 1) -> Staged:
     """Delimited text read by position; empty fields are null.
 
-    ``ignore_header`` may be 0 or 1 (the header line of each file is skipped).  Quoted fields may hold line
-    breaks, so one task reads each file.  Records with another number of fields are quarantined with their
+    ``ignore_header`` is the number of records to skip at the start of each file.  Quoted fields may hold line
+    breaks, and several tasks read a large file.  Records with another number of fields are quarantined with their
     file, their text and the fields read.
     """
-    if ignore_header not in (0, 1):
-        raise ValueError("ignore_header must be 0 or 1")
+    if not isinstance(ignore_header, int) or ignore_header < 0:
+        raise ValueError("ignore_header must be a number of records")
     text = ", ".join(f"`{name}` string" for name, _ in columns)
-    raw = (spark.read.schema(f"{text}, record string").option("columnNameOfCorruptRecord", "record")
-           .option("sep", delimiter).option("header", "true" if ignore_header else "false")
-           .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", "true")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("columnPruning", "false").option("recursiveFileLookup", "true").csv(path)
-           .select("*", relative_path(F.col("_metadata.file_path"), path).alias("file_name")))
-    return _filled(raw, F.col("record").isNotNull(), [F.nullif(name, F.lit("")).try_cast(t).alias(name)
-                                                       for name, t in columns],
+    records = read_records(spark, path).where((F.col("record_number") > ignore_header) & (F.col("record") != ""))
+    parsed = F.from_csv("record", f"{text}, __bad string", {
+        "columnNameOfCorruptRecord": "__bad", "sep": delimiter, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"})
+    raw = records.select("file_name", "record", parsed.alias("f")).select("file_name", "record", "f.*")
+    return _filled(raw, F.col("__bad").isNotNull(), [F.nullif(name, F.lit("")).try_cast(t).alias(name)
+                                                      for name, t in columns],
                    ["file_name", "record", *(name for name, _ in columns)])
 
 

@@ -1,3 +1,4 @@
+import csv
 import json
 
 import pytest
@@ -5,6 +6,7 @@ import pytest
 from tessera.operators.loads import insert_columns, load_dimension, load_fact
 from tessera.plans.geo import grid_step_degrees, lattice, milli_range
 from tessera.plans.reports import plays_by
+from tessera.sources.lines import read_records
 from tessera.sources.staging import (conform_types, read_csv_with_source, stage_delimited,
                                      stage_json_auto, stage_json_paths)
 
@@ -40,6 +42,23 @@ def test_delimited_staging_and_csv_with_source(spark, tmp_path):
     assert [(r["k"], r["v"], r["source_file"]) for r in tagged] == [(1, 'x, "y"', "d1.csv")]
 
 
+def test_one_file_with_line_breaks_is_read_in_parallel(spark, tmp_path):
+    # Made-up records whose quoted fields hold line breaks, quotes and delimiters, some longer than a split.
+    names = [['plain', 'two\nlines', 'a "word"\r\n\n, b', "x" * 3000 + "\n" * 50, '"\n"'][i % 5] + str(i) for i in range(3000)]
+    with open(tmp_path / "x.csv", "w", encoding="utf-8", newline="") as fh:
+        csv.writer(fh, lineterminator="\r\n").writerows([["id", "na\nme"], *enumerate(names)])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        staged = stage_delimited(spark, str(tmp_path), [("id", "int"), ("name", "string")])
+        assert read_records(spark, str(tmp_path)).where("not record like 'no'").select("record_number").distinct().count() == 3001
+        splits = spark.read.text(str(tmp_path)).select("_metadata.file_block_start").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert splits > 10 and staged.quarantine.count() == 0
+    assert sorted(map(tuple, staged.rows.collect())) == list(enumerate(names))
+
+
 def test_conform_types_lenient_and_strict(spark):
     df = spark.createDataFrame([("1", " ", "2.5"), ("x", "3", "")], "a string, b string, c string")
     got = [tuple(r) for r in conform_types(df, {"a": "int", "b": "int", "c": "double"}).collect()]
