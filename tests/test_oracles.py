@@ -22,6 +22,7 @@ CASES = [
     (reports.top_artists_by_province, reports.TOP_ARTISTS_BY_PROVINCE_SQL),
     (companions.songs_played_together, companions.SONGS_PLAYED_TOGETHER_SQL),
     (companions.song_recommendations, companions.SONG_RECOMMENDATIONS_SQL),
+    (checks.declared_type_violations, checks.DECLARED_TYPE_VIOLATIONS_SQL),
     (jobs.hourly_run_ledger, jobs.HOURLY_RUN_LEDGER_SQL),
     (star.song_plays_filter, star.SONG_PLAYS_FILTER_SQL),
     (star.songs_dim_lake, star.SONGS_DIM_LAKE_SQL),

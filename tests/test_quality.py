@@ -1,7 +1,7 @@
 import pytest
 
 from tessera.operators.quality import (QualityCheckError, constraint_violations, null_counts,
-                                       null_key_report, raise_on_failures, sql_expectations)
+                                       null_key_report, raise_on_failures, sql_expectations, type_violations)
 
 
 def test_sql_expectations_report_and_errors(spark):
@@ -48,3 +48,11 @@ def test_null_counts_count_nulls_and_empty_text(spark):
     got = {r["column_name"]: (r["rows"], r["nulls"], r["empties"])
            for r in null_counts("t", df).collect()}
     assert got == {"s": (3, 1, 1), "n": (3, 1, 0)}
+
+
+def test_values_a_typed_store_would_reject(spark):
+    rows = [("1", "é" * 128, 2**31, None), (" -2147483648\t", "é" * 128 + " ", 5, None), ("2147483648", None, None, None),
+            ("1.5", "", -2**31 - 1, None), ("", "x", 0, None), (" ", "x", 0, None), ("0" * 50 + "7", "x", 0, None), ("9" * 50, "x", 0, None)]
+    df = spark.createDataFrame(rows, "userId string, song string, n long, free string")
+    got = {r["column_name"]: (r["rule"], r["violations"]) for r in type_violations("t", df, ["userId", "n"], unchecked=["free"]).collect()}
+    assert got == {"userId": ("int4", 3), "song": ("length", 1), "n": ("int4", 2)}
