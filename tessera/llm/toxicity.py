@@ -27,8 +27,9 @@ SECOND_PERSON = frozenset("you your yours u ur du dich dir dein deine ihr euch t
 #: Signs that stand for letters in disguised words.
 DISGUISES = str.maketrans("013457@$!", "oieastasi")
 WORDS = re.compile(r"[^\W\d_]+")
-#: A letter, then a digit or sign inside the word, then another letter.
-DISGUISED = re.compile(r"[^\W\d_]+[0-9@$!*][0-9@$!*\w]*[^\W_]")
+#: A run of letters, then a digit or sign inside the word, then another letter.  Each run is tried from its start
+#: only and never given back in part, so the time grows with the text's length, whatever its words are.
+DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++[0-9@$!*][0-9@$!*\w]*[^\W_]")
 #: Letters of a word's start that count as a term of their own: endings vary.
 STEM = 4
 FEATURES = ("density", "hits", "kinds", "near_second_person", "capitals", "punctuation", "disguised",
