@@ -53,14 +53,15 @@ class LanguageModel:
         return (mean - mean.max()).tolist()
 
 
-def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = 10_000) -> LanguageModel:
-    """Count trigrams by language in about ``rows`` rows, drawn by a hash of their text.
+def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = 2_500) -> LanguageModel:
+    """Count trigrams by language in about ``rows`` rows of each, drawn one by one, so that copies of a text count no more than others.
 
-    Rows without a language or text are left out.  At least one labelled row is needed.
+    A rare language is known however large the corpus is.  Rows without a language or text are left out; with no
+    labelled row at all, the model knows no language.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text <> '' and lang <> ''")
-    n = max(1, known.count())
-    drawn = known.where(F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1_000_000)) < 1_000_000 * max(1.0, rows) / n)
+    sizes = stored(known.groupBy("lang").agg(F.count(F.lit(1)).alias("size")), "language-sizes")
+    drawn = known.join(sized(sizes), "lang").where(F.rand(5) * F.col("size") < rows).select("text", "lang")
 
     def count(batches):
         for batch in batches:
@@ -71,10 +72,9 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", row
     counted = (drawn.mapInPandas(count, "lang string, code long, n long").groupBy("lang", "code")
                .agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counted["lang"].unique())
-    if not languages:
-        raise ValueError("no labelled text to learn languages from")
     counts = np.zeros((1 << TABLE_BITS, len(languages)))
-    counts[counted["code"], counted["lang"].map({x: k for k, x in enumerate(languages)})] = counted["n"]
+    if languages:
+        counts[counted["code"], counted["lang"].map({x: k for k, x in enumerate(languages)})] = counted["n"]
     return LanguageModel(languages, counts)
 
 
@@ -107,9 +107,12 @@ def identify(texts: DataFrame, model: LanguageModel, id_col: str, text_col: str
     ``declared`` and ``address`` are languages named by markup and address, ``host`` and ``domain`` the
     groups whose languages serve as priors; each may be left out or null.  ``accepted`` is false for
     a text without letters and where ``confidence``, the posterior of ``language``, is below ``least``.
-    Repeated rows are all answered; other columns are left out.
+    Repeated rows are all answered; other columns are left out.  A model that knows no language accepts nothing.
     """
     languages, nothing = model.languages, F.lit(None).cast("string")
+    if not languages:
+        return texts.select(id_col, nothing.alias("language"), F.lit(None).cast("double").alias("confidence"),
+                            F.lit(False).alias("accepted"))
     rows = stored(texts.select(
         F.col(id_col).alias("id"), *[F.coalesce(c if c is not None else nothing, F.lit("")).alias(n) for n, c in (
             ("declared", declared), ("address", address), ("host", host), ("domain", domain))],

@@ -98,3 +98,19 @@ def test_second_person_is_found_near_any_hit():
     assert toxicity.text_features(text, lexicon, -1)[near] == 1.0
     assert toxicity.text_features("you a b fool c d e you", lexicon, -1)[near] == 1 / 3
     assert toxicity.text_features("fool a b c you", lexicon, -1)[near] == 1 / 4
+
+
+def test_disguised_words_of_a_very_long_text_are_found_in_one_pass(spark):
+    # Made-up words: a million letters in a row, and short ones with a letter replaced.
+    assert toxicity.DISGUISED.findall("a" * 1_000_000) == []
+    long = "ab" * 500_000 + "1x"
+    assert toxicity.DISGUISED.findall(f"w0rd {long} _a$$b!! c3 d4_e plain a!a!!") == ["w0rd", long, "a$$b", "d4_e", "a!a"]
+
+
+def test_rare_languages_and_missing_labels(spark):
+    rows = [(i, "the cat and the dog " + str(i % 7), "en") for i in range(400)] + [(900, "şu çok güzel ağaç", "tr"), (901, "çok güzel", None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.fit(texts, rows=20).languages == ["en", "tr"]
+    for none in (texts.limit(0), texts.withColumn("lang", F.lit(None).cast("string"))):
+        judged = language.identify(none, language.fit(none), "doc_id", declared=F.col("lang"))
+        assert judged.where("accepted").count() == 0 and judged.count() == none.count()
