@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions.keys import grid_key_from_milli, milli_degrees
 from tessera.operators.matching import distinct_plays
@@ -270,6 +270,28 @@ def location_lookup_build(spark: SparkSession, input_dir: str) -> DataFrame:
     return write_grid(add_closest_settlements(grid, read_table(spark, input_dir, "places")), f"{out}/table", f"{out}/export")
 
 
+def place_names(places: DataFrame) -> DataFrame:
+    """Every name of every place, most populous place first: a lookup from names to coordinates.
+
+    ``name_key`` is an official, plain or alternative name in lower case, without white space at its ends and with single
+    spaces inside.  ``place_rank`` numbers the places of a name; ``grid_key`` leads to the location grid.
+    """
+    spaces = r"(?U)\s+"
+    spelled = F.explode(F.array_distinct(F.transform(
+        F.concat(F.array("name", "asciiname"), F.split(F.coalesce("alternatenames", F.lit("")), ",")),
+        lambda n: F.btrim(F.regexp_replace(F.lower(n), spaces, " ")))))
+    kept = ["geonameid", "name", "latitude", "longitude", "population"]
+    keyed = places.select(*kept, grid_key_from_milli(*snap_to_lattice(F.col("latitude"), F.col("longitude"))).alias("grid_key"),
+                          spelled.alias("name_key")).where("name_key <> ''")
+    rank = F.row_number().over(Window.partitionBy("name_key").orderBy(F.desc("population"), "geonameid"))
+    return keyed.select("name_key", rank.alias("place_rank"), *kept, "grid_key")
+
+
+def place_name_index(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All names of the gazetteer with the places they may mean."""
+    return place_names(read_table(spark, input_dir, "places"))
+
+
 def location_grid_at_accuracy(spark: SparkSession, input_dir: str, accuracy_m: float = 1000) -> DataFrame:
     """A smaller location grid, for lookups that need no better accuracy than ``accuracy_m`` metres."""
     return build_location_grid(spark, _wards(spark, input_dir),
@@ -568,3 +590,14 @@ SELECT s.artist_id, s.name, s.latitude, s.longitude,
        w.ProvinceName AS province_name
 FROM snapped s LEFT JOIN inside i ON i.lat_m = s.lat_m AND i.lon_m = s.lon_m
 LEFT JOIN wards w ON w.WardID = i.WardID"""
+
+
+PLACE_NAME_INDEX_SQL = r"""
+WITH names AS (
+  SELECT geonameid, unnest([name, asciiname] || string_split(coalesce(alternatenames, ''), ',')) AS n FROM places),
+keys AS (SELECT DISTINCT geonameid, trim(regexp_replace(lower(n), '[\s\x0B\x1C-\x1F\x{85}\pZ]+', ' ', 'g')) AS name_key FROM names)
+SELECT name_key, CAST(row_number() OVER (PARTITION BY name_key ORDER BY population DESC, geonameid) AS INT) AS place_rank,
+       geonameid, name, latitude, longitude, population,
+       CAST(CAST(floor(round_even(latitude * 1000, 0) / 10) * 10 AS BIGINT) AS VARCHAR) || ';' ||
+       CAST(CAST(floor(round_even(longitude * 1000, 0) / 10) * 10 AS BIGINT) AS VARCHAR) AS grid_key
+FROM keys JOIN places USING (geonameid) WHERE name_key <> ''"""

@@ -23,6 +23,8 @@ CASES = [
     (companions.songs_played_together, companions.SONGS_PLAYED_TOGETHER_SQL),
     (companions.song_recommendations, companions.SONG_RECOMMENDATIONS_SQL),
     (checks.declared_type_violations, checks.DECLARED_TYPE_VIOLATIONS_SQL),
+    (geo.place_name_index, geo.PLACE_NAME_INDEX_SQL),
+    (jobs.star_builds_compare, jobs.STAR_BUILDS_COMPARE_SQL),
     (jobs.hourly_run_ledger, jobs.HOURLY_RUN_LEDGER_SQL),
     (star.song_plays_filter, star.SONG_PLAYS_FILTER_SQL),
     (star.songs_dim_lake, star.SONGS_DIM_LAKE_SQL),

@@ -1,10 +1,11 @@
 import itertools
+import math
 import random
 from fractions import Fraction
 
 import pytest
 
-from tessera.operators.spatial import locate
+from tessera.operators.spatial import edge_tests, locate, locate_by_cells, polygon_edges, ring_edges, split_by_border
 
 GEOM = "id string, geometry array<array<array<struct<x:double,y:double>>>>"
 
@@ -111,3 +112,29 @@ def test_random_concave_polygons_match_exact_arithmetic(spark, seed):
     assert within == exp_w
     assert touch == exp_t
     assert within <= touch
+
+
+def test_cells_inside_a_detailed_ward_are_located_once(spark):
+    # A made-up star-shaped ward with 10,000 vertices and a hole, and a small neighbour that shares a vertex.
+    n = 10_000
+    turn = [2 * math.pi * i / n for i in range(n)]
+    outer = [(20 + (1.5 + 0.2 * math.sin(9 * t)) * math.cos(t), -30 + (1.5 + 0.2 * math.sin(9 * t)) * math.sin(t)) for t in turn]
+    hole = [(20.3, -30.3), (20.3, -30.0), (20.0, -30.0), (20.3, -30.3)]
+    shapes = [("star", [[outer + outer[:1], hole]]), ("box", [[[outer[0], (22.5, -30.0), (22.5, -29.0), outer[0]]]])]
+    wards = spark.createDataFrame(shapes, "id string, geometry array<array<array<struct<x:double,y:double>>>>")
+    rng = random.Random(6)
+    points = [(i, rng.uniform(18, 23), rng.uniform(-32, -28)) for i in range(3000)]
+    points += [(5000, *outer[0]), (5001, 20.3, -30.1), (5002, 20.1, -30.0), (5003, 20.4, -30.0), (5004, None, 1.0)]
+    frame = spark.createDataFrame(points, "pid long, px double, py double")
+    for predicate in ("within", "intersects"):
+        plain = {tuple(r) for r in locate(frame, ["pid"], "px", "py", wards, "id", predicate=predicate).collect()}
+        rows = locate_by_cells(frame, ["pid"], "px", "py", wards, "id", predicate=predicate).collect()
+        assert {tuple(r) for r in rows} == plain and len(rows) == len(plain)
+    edges = polygon_edges(wards, "id")
+    frame = spark.range(40_000).selectExpr("id pid", "18 + 0.0251 * (id % 200) px", "-32 + 0.0201 * (id div 200) py")
+    frame = frame.selectExpr("pid", "double(px) px", "double(py) py")
+    free, border = split_by_border(frame, "px", "py", ring_edges(wards, "id"), 0.1)
+    cells = free.groupBy("cx", "cy").agg({"px": "min", "py": "min"}).toDF("cx", "cy", "px", "py")
+    tests = [edge_tests(df, key, "px", "py", edges, "id").count() for df, key in
+             ((frame, ["pid"]), (border, ["pid"]), (cells, ["cx", "cy"]))]
+    assert tests[1] + tests[2] < tests[0] * 0.4
