@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tessera.llm.common import interval_of, running_total, stored
 from tessera.sources.tables import read_table
 
-#: Low bits of a key that come from the document, so that copies of one text lie side by
-#: side and can still be split when there are too many for one range.
+#: Low bits of a key that come from the document where a text has too many copies for one range: they
+#: lie side by side and can still be split.  Other copies have equal keys.
 COPY_BITS = 20
 
 
@@ -24,9 +24,9 @@ def shard(documents: DataFrame, shards: int, id_col: str = "doc_id", text_col: s
 
     Returns ``id_col, size, text_crc32, shard, slot``, one row per input row; other columns
     are left out.  A row's size is its text's UTF-8 bytes plus ``overhead``; a null text counts
-    as empty.  Shard sizes differ by about one document.  Copies of a text share a shard unless
-    together they exceed 1/``ranges_per_shard`` of one.  Repeated rows are kept; an empty
-    table gives an empty result.
+    as empty.  Shard sizes differ by about one document.  Copies of a text share a shard unless together they
+    are larger than the largest document and than 1/``ranges_per_shard`` of a shard, so that keeping them
+    together would make shards uneven.  Repeated rows are kept; an empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     low = (1 << COPY_BITS) - 1
@@ -37,9 +37,13 @@ def shard(documents: DataFrame, shards: int, id_col: str = "doc_id", text_col: s
         F.shiftright(F.xxhash64(text), COPY_BITS).alias("same"),
         F.xxhash64(text).bitwiseAND(F.lit(~low)).bitwiseOR(
             F.xxhash64(F.col(id_col)).bitwiseAND(F.lit(low))).alias("key")), "shard-rows")
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    total, largest = (x or 0 for x in rows.agg(F.sum("size"), F.max("size")).first())
     ranges = shards * ranges_per_shard
     target = max(1, total // ranges)
+    # At most one text for each range can be this large, so the table is broadcast.
+    heavy = rows.groupBy("same").agg(F.sum("size").alias("all")).where(F.col("all") > max(target, largest))
+    rows = (rows.join(F.broadcast(heavy.select("same", F.lit(True).alias("heavy"))), "same", "left")
+            .withColumn("key", F.when(F.col("heavy"), F.col("key")).otherwise(F.col("key").bitwiseAND(F.lit(~low)))))
 
     # A row is drawn with a chance of size * rate, decided by a hash of its own values.
     chance = F.pmod(F.xxhash64("id", "key", F.lit("draw")), F.lit(1 << 40)) / float(1 << 40)
@@ -55,10 +59,10 @@ def shard(documents: DataFrame, shards: int, id_col: str = "doc_id", text_col: s
             F.xxhash64("same", F.shiftright("key", COPY_BITS // 2)), F.col("parts"))).otherwise(0).alias("part")))
     placed = running_total(cells, [], "cell", ["key", "id"], F.col("size"), "at")
 
-    # Small groups of copies go where their middle lies, all other rows where their own does.
+    # Copies go where the middle of their group lies, unless they are too many; all other rows where their own does.
     copies = Window.partitionBy("cell", "same")
     group = F.sum("size").over(copies)
-    middle = F.when(group <= target, F.min("at").over(copies) + group / 2).otherwise(
+    middle = F.when(F.col("heavy").isNull(), F.min("at").over(copies) + group / 2).otherwise(
         F.col("at") + F.col("size") / 2)
     placed = stored(placed.withColumn("shard", F.least(F.lit(shards - 1), F.floor(
         middle * shards / float(max(1, total)))).cast("int")), "shard-places")

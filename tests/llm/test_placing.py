@@ -34,6 +34,19 @@ def test_shards_are_even_and_their_slots_have_no_gaps(docs):
     assert shard(docs.limit(0), 5).count() == 0
 
 
+def test_copies_share_a_shard_unless_there_are_too_many(spark):
+    # Invented texts: pairs of copies, and one text with so many copies that they fill several shards.
+    rows = [(i, f"pair {i // 2} " * (1 + i // 2 % 50)) for i in range(4000)] + [(9000 + i, "many " * 30) for i in range(6000)]
+    placed = shard(spark.createDataFrame(rows, "doc_id long, text string"), 12).collect()
+    shards, sizes = defaultdict(set), Counter()
+    text = dict(rows)
+    for r in placed:
+        shards[text[r["doc_id"]]].add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert len(shards.pop("many " * 30)) > 3 and all(len(s) == 1 for s in shards.values())
+    assert max(sizes.values()) - min(sizes.values()) < 1500
+
+
 def test_no_source_is_a_block_from_its_weight():
     few = {"a": 5, "b": 2.5, "c": 0.01}
     skewed = {"hot": 0.2029, **{f"s{i}": 0.7971 / 19 for i in range(19)}}
