@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tessera.session import scratch_path
 
@@ -14,6 +14,15 @@ from tessera.session import scratch_path
 BROADCAST_ROWS = 1_000_000
 
 
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let at most ``rows`` rows at a time go to Python workers, for the rest of the session.
+
+    Whole texts are large, and a worker holds what it makes of a batch beside the batch itself."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def stored(df: DataFrame, name: str, folders: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back: cuts the lineage,
     survives lost executors and lets several later steps read the same rows.
