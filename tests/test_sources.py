@@ -1,5 +1,4 @@
 import json
-import os
 
 from tessera.sources.catalogue import read_catalogue_tree
 from tessera.sources.geo import read_postal_codes, read_wards
