@@ -1,6 +1,6 @@
 import json
 
-from tessera.sources.catalogue import read_catalogue_tree
+from tessera.sources.catalogue import read_catalogue_tree, store_catalogue_tree, tree_parts
 from tessera.sources.geo import read_postal_codes, read_wards
 from tessera.sources.lines import read_numbered_lines
 from tessera.sources.logs import read_log_files
@@ -82,3 +82,19 @@ def test_wards_from_geojson_features(spark, tmp_path):
     wards = {r["WardID"]: r["geometry"] for r in read_wards(spark, str(path), "geojson").collect()}
     assert len(wards["W1"]) == 1 and len(wards["W2"]) == 2
     assert wards["W2"][1][0][2]["x"] == 6.0 and wards["W2"][1][0][2]["y"] == 6.0
+
+
+def test_a_stored_tree_is_listed_in_parts(spark, tmp_path):
+    tree = tmp_path / "tree"
+    names = ["a/b/1.json", "a/b/2.json", "a/c[1]/3.json", "a/4{x}.json", "5.json", "a/.hid/6.json", "a/note.txt"]
+    for name in names:  # made-up songs for the test
+        (tree / name).parent.mkdir(parents=True, exist_ok=True)
+        (tree / name).write_text('{"song_id": "%s"}\n' % name[-6:])
+    (tree / "5.json").write_text('{"song_id": "x"}\nbroken\n')
+    assert all(len(part) <= 2 for part in tree_parts(spark, str(tree), 2))
+    scan, whole = store_catalogue_tree(spark, str(tree), str(tmp_path / "out"), 2), read_catalogue_tree(spark, str(tree))
+    assert len(scan.parts) > 2
+    assert sorted(r["source_file"] for r in scan.rows.collect()) == sorted(names[:5])
+    assert sorted(map(str, scan.rows.collect())) == sorted(map(str, whole.rows.collect()))
+    assert scan.quarantine.collect() == whole.quarantine.collect()
+    assert scan.counts(spark) == whole.counts(spark) == {"files_read": 5, "files_skipped": 1}
