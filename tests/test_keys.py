@@ -70,3 +70,16 @@ def test_dense_sequence_is_gap_free_ordered_and_partition_independent(spark, par
     assert [(r["ts"], r["s"], r["i"]) for r in out] == sorted(data)
     shifted = dense_sequence(df, ["ts", "s", "i"], "rid", start=101).agg(F.min("rid")).first()[0]
     assert shifted == 101
+
+
+def test_rows_at_group_max_does_not_sort_the_rows(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("a", 2, "y"), (None, 3, "z")], "k string, v int, w string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more groups than fit a broadcast
+    try:
+        latest = rows_at_group_max(df, "k", "v")
+        plan = latest._jdf.queryExecution().executedPlan().toString()
+        assert rows(latest) == [(None, 3, "z"), ("a", 2, "y"), ("a", 2, "y")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan
