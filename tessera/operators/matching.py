@@ -11,7 +11,7 @@ sees one row per distinct song text instead of one per play.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.functions.keys import whole_seconds
 
@@ -31,6 +31,17 @@ def distinct_plays(events: DataFrame) -> DataFrame:
     return plays.distinct()
 
 
+def play_key(plays: DataFrame) -> Column:
+    """A digest of all columns of a play but its file; nulls count as values.
+
+    Replays have equal digests, so a few columns and the digest tell plays apart as all columns do.
+    """
+    values = [F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)  # makes -0.0 equal to 0.0
+              for name, kind in plays.dtypes if name != "source_file"]
+    names = [name for name in plays.columns if name != "source_file"]
+    return F.md5(F.to_json(F.struct(*[v.alias(n) for n, v in zip(names, values)]), {"ignoreNullFields": "false"}))
+
+
 def _name_match(plays: DataFrame, catalogue: DataFrame):
     return (plays.artist == catalogue.artist_name) & (plays.song == catalogue.title)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tessera.functions.calendar import (CALENDAR_PARTS, calendar_part, epoch_ms_to_timestamp,
                                        utc_day, weekday_sunday0)
 from tessera.operators.keys import first_per_key, last_per_key
-from tessera.operators.matching import distinct_plays, play_counts_by_text, song_plays
+from tessera.operators.matching import distinct_plays, play_counts_by_text, play_key, song_plays
 from tessera.plans.geo import ARTIST_HOME_WARDS_SQL, artist_home_wards
 from tessera.plans.sqltext import PLAYS_CTE
 from tessera.plans.star import EVENT_ORDER, load_catalogue, load_events
@@ -248,7 +248,8 @@ def unmatched_titles(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     ``near_match`` is true when the catalogue has the text up to letter case
     and leading or trailing spaces -- plays the exact matching rules drop.
     """
-    plays = distinct_plays(events).where(F.col("artist").isNotNull() & F.col("song").isNotNull())
+    heard = song_plays(events).where(F.col("artist").isNotNull() & F.col("song").isNotNull())
+    plays = heard.select("artist", "song", "userId", F.unhex(play_key(heard)).alias("play_key")).distinct()
     counts = plays.groupBy("artist", "song").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("listeners"))

@@ -2,8 +2,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from tessera.plans import reports
 from tessera.plans.reports import (daily_listeners_estimate, gap_sessions, level_changes_report,
                                    plays_by_day, province_top_artists)
+from tessera.sources.tables import read_table
 
 
 def test_level_changes_across_time_buckets_match_a_plain_scan(spark):
@@ -102,3 +104,10 @@ def test_province_top_artists_match_a_plain_ranking(spark):
                      key=lambda a: (-plays[a], a))[:10]
         expected += [(province, rank, a, plays[a]) for rank, a in enumerate(ids, start=1)]
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_unmatched_titles_shuffle_a_digest_of_each_play(spark, data_root):
+    events, catalogue = (read_table(spark, f"{data_root}/sf0.001", name) for name in ("listen_events", "song_records"))
+    plan = reports.unmatched_titles(events, catalogue)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert dealt and not any("userAgent" in line for line in dealt)
