@@ -12,20 +12,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tessera.functions.calendar import epoch_ms_to_timestamp
 from tessera.operators.keys import last_per_key
 from tessera.operators.loads import write_table
-from tessera.operators.matching import distinct_plays
+from tessera.operators.matching import play_key, song_plays
 from tessera.plans.star import (EVENT_ORDER, STAR_LAKE_FACT_SQL, artists_distinct, lake_fact_rows,
                                 latest_plays, load_catalogue, load_events, run_writes, songs_distinct, time_lake)
 from tessera.session import scratch_path
 
 MONTH = ["year", "month"]
+#: Columns of a play that its facts are made from.
+PLAY_COLUMNS = ["ts", "userId", "level", "sessionId", "location", "userAgent", "artist", "song"]
 #: The refresh job builds the lake from the files before this one and takes in the rest.
 FIRST_NEW_FILE = "log_data/2025/11/2025-11-15"
 
 
 def keyed_plays(events: DataFrame) -> DataFrame:
-    """Distinct plays with ``play_key``, a digest of all their columns but the file; nulls count as values."""
-    plays = distinct_plays(events)
-    return plays.withColumn("play_key", F.md5(F.to_json(F.struct(*plays.columns), {"ignoreNullFields": "false"})))
+    """What the fact keeps of each distinct play, with ``play_key``, the digest that tells plays apart, as bytes."""
+    plays = song_plays(events)
+    return plays.select(*PLAY_COLUMNS, F.unhex(play_key(plays)).alias("play_key")).distinct()
+
+
+def stored_key() -> Column:
+    """The digest as the fact table stores it, in hexadecimal text."""
+    return F.lower(F.hex("play_key")).alias("play_key")
 
 
 def ordered_users(events: DataFrame) -> DataFrame:
@@ -43,7 +50,7 @@ def build_refreshable_lake(events: DataFrame, catalogue: DataFrame, output: str)
         lambda: write_table(artists_distinct(catalogue), paths["artists"]),
         lambda: write_table(ordered_users(events), paths["users"]),
         lambda: write_table(time_lake(events), paths["time"], partition_by=MONTH),
-        lambda: write_table(lake_fact_rows(keyed_plays(events), catalogue, ["play_key"]), paths["songplays"],
+        lambda: write_table(lake_fact_rows(keyed_plays(events), catalogue, [stored_key()]), paths["songplays"],
                             partition_by=MONTH, id_col="songplay_id")])
     return paths
 
@@ -69,14 +76,14 @@ def refresh_lake(events: DataFrame, catalogue: DataFrame, lake: dict[str, str])
         """The rows of the touched months; a filter on folder columns, so other folders are not read."""
         return spark.read.parquet(lake[name]).where(_month(F.col("year"), F.col("month")).isin(touched))
 
-    known = stored("songplays").select("play_key").distinct()
+    known = stored("songplays").select(F.unhex("play_key").alias("play_key")).distinct()
     fresh = plays.join(known, "play_key", "left_anti")
     top = spark.read.parquet(lake["songplays"]).agg(F.max("songplay_id")).first()[0]
     times = time_lake(events).join(stored("time").select("start_time"), "start_time", "left_anti")
     users = last_per_key(spark.read.parquet(lake["users"]).unionByName(ordered_users(events)), ["user_id"], EVENT_ORDER)
     paths = {**lake, "users": scratch_path(spark, "lake-users")}
     run_writes([
-        lambda: write_table(lake_fact_rows(fresh, catalogue, ["play_key"]), lake["songplays"], "append", MONTH,
+        lambda: write_table(lake_fact_rows(fresh, catalogue, [stored_key()]), lake["songplays"], "append", MONTH,
                             id_col="songplay_id", first_id=0 if top is None else top + 1),
         lambda: write_table(times, lake["time"], "append", MONTH),
         lambda: write_table(users, paths["users"])])

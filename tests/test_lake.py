@@ -54,3 +54,10 @@ def test_tables_of_one_distribution_key_join_without_a_shuffle(spark, data_root)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len({r[0] for r in facts.select("_metadata.file_path").distinct().collect()}) <= buckets
     assert facts.select("songplay_id").distinct().count() == facts.count()
+
+
+def test_new_plays_are_told_apart_without_shuffling_all_columns(spark, data_root):
+    plays = lake.keyed_plays(load_events(spark, f"{data_root}/sf0.001"))
+    plan = plays._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert dealt and not any("firstName" in line for line in dealt)
