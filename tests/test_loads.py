@@ -1,6 +1,8 @@
+import os
+
 import pytest
 
-from tessera.operators.loads import load_into, write_table
+from tessera.operators.loads import load_into, read_small_folders, write_table
 from tessera.plans.loads import reset_tables, tables_reset
 
 
@@ -30,6 +32,51 @@ def test_partitioned_write_refuses_existing_output(spark, tmp_path):
         write_table(df, path, "errorifexists", ["year", "month"])
 
 
+def odd_songs(spark):
+    """Made-up songs whose artist ids hold every character up to U+00FF but NUL, or are empty or missing."""
+    rows = [(i % 3, f"a{chr(c)}é%41", f"t{i}", i / 2) for i, c in enumerate(range(1, 256))]
+    rows += [(None, None, None, 1.0), (0, "", "empty", 2.0), (0, None, "none", None), (1, "007", "digits", 3.0)]
+    rows += [(1, "many", f"m{i}", float(i)) for i in range(12_000)]
+    return spark.createDataFrame(rows, "year int, artist_id string, title string, duration double")
+
+
+def test_small_folders_are_laid_out_as_spark_does_without_side_files(spark, tmp_path):
+    df, by = odd_songs(spark), ["year", "artist_id"]
+    ours, sparks = str(tmp_path / "ours"), str(tmp_path / "sparks")
+    write_table(df, ours, partition_by=by, spread="hash")
+    df.repartition(4, *by).write.partitionBy(*by).parquet(sparks)
+
+    def folders(table):
+        return {os.path.relpath(at, table): files for at, _, files in os.walk(table) if at != table and files}
+
+    assert folders(ours).keys() == folders(sparks).keys()
+    assert all(n.startswith("part-") for files in folders(ours).values() for n in files)
+    assert "_SUCCESS" in os.listdir(ours) and not [n for n in os.listdir(ours) if n.startswith("_unfinished")]
+    read, expected = spark.read.parquet(ours), spark.read.parquet(sparks)
+    assert read.schema == expected.schema
+    assert read.exceptAll(expected).count() == expected.exceptAll(read).count() == 0
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_table(df, ours, partition_by=by, spread="hash")
+    write_table(df.where("year = 2"), ours, "overwrite", by, spread="hash")
+    assert [n for n in os.listdir(ours) if n.startswith("year")] == ["year=2"]
+
+
+def test_broken_write_of_small_folders_shows_no_rows(spark, tmp_path):
+    df = odd_songs(spark).selectExpr("year", "artist_id", "if(title = 'm9', raise_error('broken'), title) AS title")
+    with pytest.raises(Exception, match="broken"):
+        write_table(df, str(tmp_path / "t"), partition_by=["year", "artist_id"], spread="hash")
+    assert not [n for n in os.listdir(tmp_path / "t") if not n.startswith(("_", "."))]
+
+
+def test_small_folders_read_back_whole(spark, tmp_path):
+    df, path = odd_songs(spark), str(tmp_path / "t")
+    write_table(df, path, partition_by=["year", "artist_id"], spread="hash")
+    read = read_small_folders(spark, path, df.schema, ["year", "artist_id"])
+    expected = df.selectExpr("year", "nullif(artist_id, '') AS artist_id", "title", "duration")
+    assert read.schema == df.schema
+    assert read.exceptAll(expected).count() == expected.exceptAll(read).count() == 0
+
+
 def test_reset_tables_recreates_empty_typed_tables(spark, tmp_path):
     names = reset_tables(spark, "reset_test", str(tmp_path / "wh"),
                          {"songs": "song_id STRING, year INT"})
