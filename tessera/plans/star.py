@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.functions.calendar import calendar_names, calendar_parts, epoch_ms_to_timestamp
 from tessera.operators.keys import first_per_key, last_per_key, rows_at_group_max
 from tessera.operators.matching import distinct_plays, match_by_name, song_plays
-from tessera.operators.loads import write_table
+from tessera.operators.loads import read_small_folders, write_table
 from tessera.plans.sqltext import EVENT_COLUMNS
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table, table_version
 
 EVENT_ORDER = ["ts", "sessionId", "itemInSession"]
 SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
+#: The lake keeps its songs in one folder per year and artist.
+SONG_FOLDERS = ["year", "artist_id"]
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 ARTIST_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]
 
@@ -164,7 +166,7 @@ def fact_lake(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def build_lake(events: DataFrame, catalogue: DataFrame, output: str, replace: bool = False,
-               song_partitions=("year", "artist_id"), concurrent: bool = True) -> dict[str, str]:
+               song_partitions=tuple(SONG_FOLDERS), concurrent: bool = True) -> dict[str, str]:
     """Write the five star tables as Parquet under ``output``; returns table -> path.
 
     Refuses to write over existing output unless ``replace`` is true.  The five
@@ -201,10 +203,12 @@ _lakes: dict[tuple, dict[str, str]] = {}
 def built_lake_tables(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     """The lake tables of ``input_dir``, reused by later checks until an input file changes."""
     token = (id(spark), input_dir, table_version(spark, input_dir, "listen_events", "song_records"))
+    catalogue = load_catalogue(spark, input_dir)
     if token not in _lakes:
-        _lakes[token] = build_lake(load_events(spark, input_dir), load_catalogue(spark, input_dir),
-                                   scratch_path(spark, "star-lake"))
-    return {name: spark.read.parquet(path) for name, path in _lakes[token].items()}
+        _lakes[token] = build_lake(load_events(spark, input_dir), catalogue, scratch_path(spark, "star-lake"))
+    paths = _lakes[token]
+    songs = read_small_folders(spark, paths["songs"], songs_distinct(catalogue).schema, SONG_FOLDERS)
+    return {"songs": songs, **{name: spark.read.parquet(path) for name, path in paths.items() if name != "songs"}}
 
 
 # ---------------------------------------------------------------- jobs (spark, input_dir)

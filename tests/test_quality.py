@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.quality import (QualityCheckError, constraint_violations, null_counts,
                                        null_key_report, raise_on_failures, sql_expectations, type_violations)
+from tessera.plans.star import built_lake_tables, songs_dim_lake
 
 
 def test_sql_expectations_report_and_errors(spark):
@@ -56,3 +58,15 @@ def test_values_a_typed_store_would_reject(spark):
     df = spark.createDataFrame(rows, "userId string, song string, n long, free string")
     got = {r["column_name"]: (r["rule"], r["violations"]) for r in type_violations("t", df, ["userId", "n"], unchecked=["free"]).collect()}
     assert got == {"userId": ("int4", 3), "song": ("length", 1), "n": ("int4", 2)}
+
+
+def test_songs_of_the_lake_keep_artist_ids_made_of_digits(spark, data_root, tmp_path):
+    songs = spark.read.parquet(f"{data_root}/sf0.001/song_records.parquet")
+    # Made up for the test: every artist id is a number with leading zeros.
+    songs.withColumn("artist_id", F.format_string("%08d", F.abs(F.hash("artist_id")) % 1000)).write.parquet(
+        str(tmp_path / "song_records.parquet"))
+    spark.read.parquet(f"{data_root}/sf0.001/listen_events.parquet").write.parquet(str(tmp_path / "listen_events.parquet"))
+    read = built_lake_tables(spark, str(tmp_path))["songs"]
+    expected = songs_dim_lake(spark, str(tmp_path))
+    assert read.schema == expected.schema
+    assert read.exceptAll(expected).count() == expected.exceptAll(read).count() == 0
