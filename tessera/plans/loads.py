@@ -10,7 +10,7 @@ from tessera.operators.matching import song_plays
 from tessera.plans.facts import CATALOGUE_CUTOFF_FILE
 from tessera.plans.keyed import PARSED_CTE, cleaned_source
 from tessera.plans.star import (SONG_COLUMNS, artist_rows, artists_distinct, fact_lake,
-                                load_catalogue, load_events, songs_distinct, time_lake,
+                                load_catalogue, load_events, run_writes, songs_distinct, time_lake,
                                 users_latest_play)
 from tessera.schemas import STAGING_DDL, STAR_DDL
 from tessera.session import scratch_path
@@ -149,11 +149,12 @@ def lake_partitioned_write(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write songs by (year, artist_id), time and plays by (year, month); returns the plays."""
     events, catalogue = load_events(spark, input_dir), load_catalogue(spark, input_dir)
     out = scratch_path(spark, "partitioned")
-    write_table(songs_distinct(catalogue), f"{out}/songs", "errorifexists", ["year", "artist_id"],
-                spread="hash")
-    write_table(time_lake(events), f"{out}/time", "errorifexists", ["year", "month"])
-    write_table(fact_lake(events, catalogue), f"{out}/songplays", "errorifexists",
-                ["year", "month"], id_col="songplay_id")
+    run_writes([
+        lambda: write_table(songs_distinct(catalogue), f"{out}/songs", "errorifexists", ["year", "artist_id"],
+                            spread="hash"),
+        lambda: write_table(time_lake(events), f"{out}/time", "errorifexists", ["year", "month"]),
+        lambda: write_table(fact_lake(events, catalogue), f"{out}/songplays", "errorifexists",
+                            ["year", "month"], id_col="songplay_id")])
     return spark.read.parquet(f"{out}/songplays")
 
 
