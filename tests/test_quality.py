@@ -45,6 +45,23 @@ def test_constraint_violations_count_rows(spark):
                    ("songplays", "foreign_key", "song_id"): 1}
 
 
+def test_constraint_violations_read_each_referenced_table_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    songs = spark.createDataFrame([("s1",), ("s1",), ("s2",), (None,)], "song_id string").mapInArrow(counted, "song_id string")
+    facts = spark.createDataFrame([("s1", "s7"), ("s9", "s2"), (None, "s8")], "song_id string, next_song string")
+    out = constraint_violations({"songs": songs, "plays": facts}, {"songs": "song_id"}, {},
+                                {"plays": [("song_id", "songs", "song_id"), ("next_song", "songs", "song_id")]})
+    assert {(r["rule"], r["column_name"]): r["violations"] for r in out.collect()} == {
+        ("primary_key", "song_id"): 2, ("not_null", "song_id"): 1, ("foreign_key", "song_id"): 1, ("foreign_key", "next_song"): 2}
+    assert seen.value == 4
+
+
 def test_null_counts_count_nulls_and_empty_text(spark):
     df = spark.createDataFrame([("", 1), (" ", None), (None, 3)], "s string, n int")
     got = {r["column_name"]: (r["rows"], r["nulls"], r["empties"])
