@@ -11,14 +11,13 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tessera.llm.common import running_total, sized, stored
+from tessera.llm.common import remembered, running_total, sized, stored
 from tessera.sources.tables import read_table
 
 #: Id that ends every document.
@@ -91,10 +90,9 @@ class WordIds:
             yield b"".join(map(self.known.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
 def word_ids(tokenizer_json: str) -> WordIds:
-    """One memory for all tasks that a worker process runs."""
-    return WordIds(tokenizer_json)
+    """One memory for all tasks of this kind that a worker process runs in a row."""
+    return remembered(("word ids", tokenizer_json), lambda: WordIds(tokenizer_json))
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096,
